@@ -29,7 +29,8 @@ runs AS (
     CASE WHEN coalesce(map_contains(infos.stats, 'finish_reason'), false)
          THEN infos.stats['finish_reason'] ELSE '0' END AS finish_reason,
     status,
-    export_file
+    export_file,
+    infos AS raw_infos
   FROM zoned
 )"""
 
