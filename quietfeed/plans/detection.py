@@ -18,9 +18,10 @@ from quietfeed.operators.history import (
     min_run_filter as _min_run_filter,
 )
 from quietfeed.operators.normalize import normalize_runs as _normalize
+from quietfeed.plans.snapshots import STAGE_NAMES, stage_manifest, write_detector_stages
 from quietfeed.plans.sql_common import detector_ctes, with_runs
-from quietfeed.session import ensure_utc
-from quietfeed.sources.schemas import RUN_COLUMNS
+from quietfeed.session import ensure_utc, scratch_path
+from quietfeed.sources.schemas import RAW_RUN, RUN_COLUMNS
 from quietfeed.sources.tables import read_table
 
 RAW_RUNS_TABLE = "collect_runs"
@@ -32,6 +33,28 @@ def load_runs(spark: SparkSession, folder: str) -> DataFrame:
     return _normalize(read_table(spark, folder, RAW_RUNS_TABLE))
 
 
+def read_raw_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw run records read with the declared nested schema (plus their file)."""
+    schema = RAW_RUN.add("export_file", "string")
+    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{RAW_RUNS_TABLE}.parquet")
+
+
+def silent_territory_detection(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Whole job: normalise the raw records, write every detector stage and the
+    candidate table, and return the candidates as written."""
+    ensure_utc(spark)
+    out = out or scratch_path(spark, "detection")
+    paths = write_detector_stages(_normalize(read_raw_runs(spark, folder)), out)
+    return spark.read.parquet(paths["candidates"])
+
+
+def stage_snapshots(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write each detector stage as a dataset; return each stage's row count."""
+    ensure_utc(spark)
+    out = out or scratch_path(spark, "stages")
+    return stage_manifest(spark, write_detector_stages(load_runs(spark, folder), out))
+
+
 def stages(spark: SparkSession, folder: str, rules: SilenceRules = DEFAULT_RULES):
     return detect_silences(load_runs(spark, folder), rules)
 
@@ -128,6 +151,12 @@ def candidates(spark: SparkSession, folder: str, rules: SilenceRules = DEFAULT_R
 
 
 CANDIDATES_SQL = with_runs("SELECT * FROM candidates", detector_ctes())
+SILENT_TERRITORY_DETECTION_SQL = CANDIDATES_SQL
+
+STAGE_SNAPSHOTS_SQL = with_runs(
+    " UNION ALL ".join(f"SELECT '{n}' AS stage, count(*) AS rows FROM {n}" for n in STAGE_NAMES),
+    detector_ctes(),
+)
 
 
 def website_silence_detection(spark: SparkSession, folder: str) -> DataFrame:
