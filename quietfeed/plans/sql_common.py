@@ -4,17 +4,18 @@ Each query's reference SQL is a complete statement over the raw tables,
 registered as views under their own names.
 """
 
-# collect_runs normalised into the seven-column run table: ISO 8601 text to UTC
-# (offset subtracted, none meaning UTC, anything else null), the nested count
-# with default 0 and the finish reason with default '0'.
-RUNS_CTE = r"""
-zoned AS (
+
+def normalized_cte(name: str, source: str, extra: str) -> str:
+    """CTEs ``{name}_zoned`` and ``{name}``: ``source`` normalised into the run
+    table, followed by the columns in ``extra``."""
+    return rf"""
+{name}_zoned AS (
   SELECT *,
-    regexp_full_match(updated_at, '(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?') AS _ok,
-    regexp_extract(updated_at, '([+-]\d{2}:\d{2})$', 1) AS _zone
-  FROM collect_runs
+    regexp_full_match(updated_at, '(\d{{4}}-\d{{2}}-\d{{2}})[T ](\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?)(Z|[+-]\d{{2}}:\d{{2}})?') AS _ok,
+    regexp_extract(updated_at, '([+-]\d{{2}}:\d{{2}})$', 1) AS _zone
+  FROM {source}
 ),
-runs AS (
+{name} AS (
   SELECT
     CASE WHEN _ok THEN
       try_cast(substr(updated_at, 1, 10) || ' ' || substr(updated_at, 12, length(updated_at) - 11 - CASE WHEN _zone <> '' THEN 6 WHEN updated_at LIKE '%Z' THEN 1 ELSE 0 END) AS TIMESTAMP)
@@ -29,11 +30,16 @@ runs AS (
     CASE WHEN coalesce(map_contains(infos.stats, 'finish_reason'), false)
          THEN infos.stats['finish_reason'] ELSE '0' END AS finish_reason,
     status,
-    export_file,
-    infos AS raw_infos
-  FROM zoned
+    {extra}
+  FROM {name}_zoned
 )"""
 
+
+# collect_runs normalised into the seven-column run table: ISO 8601 text to UTC
+# (offset subtracted, none meaning UTC, anything else null), the nested count
+# with default 0 and the finish reason with default '0'.
+RUNS_CTE = normalized_cte("runs", "collect_runs", "export_file, infos AS raw_infos")
+
 NEWEST_FIRST = (
     "updated_at DESC NULLS LAST, id ASC NULLS LAST, item_scraped_count ASC NULLS LAST, "
     "website ASC NULLS LAST, finish_reason ASC NULLS LAST, status ASC NULLS LAST"

@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 
 def duck(folder: str):
@@ -22,6 +23,8 @@ def duck(folder: str):
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
