@@ -85,12 +85,13 @@ def ordered_scan(
     bucket: Column,
     scans: list[Scan],
     collapse: bool = True,
+    bucket_descending: bool = False,
 ) -> DataFrame:
     """Add one column per ``Scan`` to ``df``.
 
     ``order`` sorts the rows of one key; ``bucket`` is a non-null column whose
-    ascending order agrees with ``order`` (rows of a lower bucket always come
-    first).  Rows that tie on every column are treated as consecutive copies.
+    ascending order (descending with ``bucket_descending``) agrees with
+    ``order``: rows of an earlier bucket always come first.  Rows that tie on every column are treated as consecutive copies.
     Keys are compared null-safely.
     """
     base = df.columns
@@ -108,7 +109,8 @@ def ordered_scan(
 
     # Bucket totals and the carry from all earlier (or later) buckets.
     totals = g.groupBy(*keys, _B).agg(*[_AGG[s.op](contrib(i, s)).alias(f"_scan_t{i}") for i, s in enumerate(scans)])
-    by_key = Window.partitionBy(*keys).orderBy(_B) if keys else Window.orderBy(_B)
+    b_order = F.col(_B).desc() if bucket_descending else F.col(_B).asc()
+    by_key = Window.partitionBy(*keys).orderBy(b_order) if keys else Window.orderBy(b_order)
     carry_cols = []
     for i, s in enumerate(scans):
         frame = (

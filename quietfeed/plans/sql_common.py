@@ -46,22 +46,28 @@ NEWEST_FIRST = (
 )
 
 
-def detector_ctes(key: str = "territory_uid", threshold_days: int = 12, source: str = "runs") -> str:
-    """The detector's stages as CTEs over a run table named ``source``."""
+RUN_COLS = "updated_at, website, territory_uid, id, item_scraped_count, finish_reason, status"
+
+
+def detector_ctes(key: str = "territory_uid", threshold_days: int = 12, source: str = "runs", within: str = "") -> str:
+    """The detector's stages as CTEs over a run table named ``source``.
+
+    ``within`` names extra leading columns that split the input into separate
+    histories (such as an as-of day), each detected on its own.
+    """
     thr = threshold_days * 86_400_000_000
+    part = f"{within}, {key}" if within else key
+    lead = f"{within}, " if within else ""
     return f"""
 sufficient AS (
-  SELECT updated_at, website, territory_uid, id, item_scraped_count, finish_reason, status FROM {source}
-  WHERE {key} IS NOT NULL
-    AND {key} IN (SELECT {key} FROM {source} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(id) >= 2)
-),
-latest AS (
-  SELECT {key} AS _k, updated_at AS updated_at_last, item_scraped_count AS item_scraped_count_last FROM (
-    SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {NEWEST_FIRST}) AS _rn
-    FROM sufficient WHERE updated_at IS NOT NULL) WHERE _rn = 1
+  SELECT {lead}{RUN_COLS} FROM (
+    SELECT *, count(id) OVER (PARTITION BY {part}) AS _n FROM {source} WHERE {key} IS NOT NULL) WHERE _n >= 2
 ),
 paired AS (
-  SELECT s.*, l.updated_at_last, l.item_scraped_count_last FROM sufficient s JOIN latest l ON s.{key} = l._k
+  SELECT * FROM (
+    SELECT *, first_value(updated_at) OVER _w AS updated_at_last, first_value(item_scraped_count) OVER _w AS item_scraped_count_last
+    FROM sufficient WINDOW _w AS (PARTITION BY {part} ORDER BY {NEWEST_FIRST}))
+  WHERE updated_at_last IS NOT NULL
 ),
 flagged AS (
   SELECT *, epoch_us(updated_at_last) - epoch_us(updated_at) AS interval_us,
@@ -70,8 +76,7 @@ flagged AS (
   FROM paired
 ),
 flagged_text AS (
-  SELECT updated_at, website, territory_uid, id, item_scraped_count, finish_reason, status,
-    updated_at_last, item_scraped_count_last,
+  SELECT {lead}{RUN_COLS}, updated_at_last, item_scraped_count_last,
     (epoch_us(updated_at_last) - epoch_us(updated_at)) / 86400000000.0 AS interval_days,
     CASE WHEN item_scraped_count_last = 0 THEN 'TRUE' ELSE 'FALSE' END AS is_stopped_text,
     CASE WHEN item_scraped_count > 9 THEN 'TRUE' ELSE 'FALSE' END AS was_active_text
@@ -79,22 +84,22 @@ flagged_text AS (
 ),
 stopped AS (
   SELECT *, CASE WHEN item_scraped_count IS NOT NULL THEN CAST(sum(item_scraped_count) OVER (
-      PARTITION BY {key} ORDER BY {NEWEST_FIRST}
+      PARTITION BY {part} ORDER BY {NEWEST_FIRST}
       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) END AS sum_scrapped
   FROM flagged WHERE is_stopped
 ),
 ever_active_keys AS (
-  SELECT {key} FROM stopped GROUP BY {key} HAVING bool_or(was_active)
+  SELECT {part} FROM stopped GROUP BY {part} HAVING bool_or(was_active)
 ),
 ever_active_rows AS (
-  SELECT * FROM stopped WHERE {key} IN (SELECT {key} FROM ever_active_keys)
+  SELECT * EXCLUDE (_ea) FROM (SELECT *, bool_or(was_active) OVER (PARTITION BY {part}) AS _ea FROM stopped) WHERE _ea
 ),
 qualifying AS (
   SELECT * FROM ever_active_rows WHERE sum_scrapped = 0 AND interval_us >= {thr}
 ),
 candidates AS (
   SELECT * EXCLUDE (_rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY interval_us DESC, id ASC NULLS LAST) AS _rn
+    SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY interval_us DESC, id ASC NULLS LAST) AS _rn
     FROM qualifying) WHERE _rn = 1
 )"""
 
