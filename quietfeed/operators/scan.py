@@ -82,7 +82,7 @@ def ordered_scan(
     df: DataFrame,
     keys: list[str],
     order: list[Column],
-    bucket: Column,
+    bucket: Column | list[tuple[Column, bool]],
     scans: list[Scan],
     collapse: bool = True,
     bucket_descending: bool = False,
@@ -91,11 +91,16 @@ def ordered_scan(
 
     ``order`` sorts the rows of one key; ``bucket`` is a non-null column whose
     ascending order (descending with ``bucket_descending``) agrees with
-    ``order``: rows of an earlier bucket always come first.  Rows that tie on every column are treated as consecutive copies.
+    ``order``: rows of an earlier bucket always come first.  ``bucket`` may
+    also be a list of ``(column, descending)`` pairs, compared in turn.  Rows that tie on every column are treated as consecutive copies.
     Keys are compared null-safely.
     """
     base = df.columns
-    d = df.withColumn(_B, bucket)
+    parts = bucket if isinstance(bucket, list) else [(bucket, bucket_descending)]
+    b_names = [f"{_B}{i}" for i in range(len(parts))]
+    d = df
+    for name, (col, _) in zip(b_names, parts):
+        d = d.withColumn(name, col)
     for i, s in enumerate(scans):
         d = d.withColumn(f"_scan_v{i}", s.value)
     if collapse and all(_groupable(f.dataType) for f in d.schema.fields):
@@ -108,9 +113,9 @@ def ordered_scan(
         return v * F.col(_W) if s.op == "sum" else v
 
     # Bucket totals and the carry from all earlier (or later) buckets.
-    totals = g.groupBy(*keys, _B).agg(*[_AGG[s.op](contrib(i, s)).alias(f"_scan_t{i}") for i, s in enumerate(scans)])
-    b_order = F.col(_B).desc() if bucket_descending else F.col(_B).asc()
-    by_key = Window.partitionBy(*keys).orderBy(b_order) if keys else Window.orderBy(b_order)
+    totals = g.groupBy(*keys, *b_names).agg(*[_AGG[s.op](contrib(i, s)).alias(f"_scan_t{i}") for i, s in enumerate(scans)])
+    b_order = [F.col(n).desc() if desc else F.col(n).asc() for n, (_, desc) in zip(b_names, parts)]
+    by_key = Window.partitionBy(*keys).orderBy(*b_order) if keys else Window.orderBy(*b_order)
     carry_cols = []
     for i, s in enumerate(scans):
         frame = (
@@ -120,12 +125,15 @@ def ordered_scan(
         )
         carry_cols.append(_AGG[s.op](F.col(f"_scan_t{i}")).over(frame).alias(f"_scan_c{i}"))
     key_alias = {k: f"_scan_k{j}" for j, k in enumerate(keys)}
-    carry = totals.select(*[F.col(k).alias(key_alias[k]) for k in keys], F.col(_B).alias("_scan_cb"), *carry_cols)
-    cond = [g[k].eqNullSafe(carry[key_alias[k]]) for k in keys] + [g[_B] == carry["_scan_cb"]]
-    joined = g.join(carry, cond, "left").drop(*key_alias.values(), "_scan_cb")
+    cb = [f"_scan_cb{i}" for i in range(len(parts))]
+    carry = totals.select(
+        *[F.col(k).alias(key_alias[k]) for k in keys], *[F.col(n).alias(c) for n, c in zip(b_names, cb)], *carry_cols
+    )
+    cond = [g[k].eqNullSafe(carry[key_alias[k]]) for k in keys] + [g[n] == carry[c] for n, c in zip(b_names, cb)]
+    joined = g.join(carry, cond, "left").drop(*key_alias.values(), *cb)
 
     # Within each (key, bucket): aggregate of the rows strictly before / after.
-    local = Window.partitionBy(*keys, _B).orderBy(*order)
+    local = Window.partitionBy(*keys, *b_names).orderBy(*order)
     edge_cols = []
     for i, s in enumerate(scans):
         frame = (

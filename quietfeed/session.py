@@ -35,3 +35,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code() -> None:
+    """Let Python tasks run this package's functions on executors where it is
+    not installed: its functions are serialized by value with the task."""
+    from pyspark import cloudpickle
+
+    import quietfeed
+
+    cloudpickle.register_pickle_by_value(quietfeed)
