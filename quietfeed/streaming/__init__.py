@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: incremental ingest and a continuously current
+silence-alert table."""
