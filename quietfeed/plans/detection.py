@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quietfeed.operators.history import (
     DEFAULT_RULES,
@@ -35,7 +36,7 @@ def load_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_raw_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Raw run records read with the declared nested schema (plus their file)."""
-    schema = RAW_RUN.add("export_file", "string")
+    schema = T.StructType([*RAW_RUN.fields, T.StructField("export_file", T.StringType(), True)])
     return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{RAW_RUNS_TABLE}.parquet")
 
 
