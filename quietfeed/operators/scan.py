@@ -92,17 +92,29 @@ def ordered_scan(
     ``order`` sorts the rows of one key; ``bucket`` is a non-null column whose
     ascending order (descending with ``bucket_descending``) agrees with
     ``order``: rows of an earlier bucket always come first.  ``bucket`` may
-    also be a list of ``(column, descending)`` pairs, compared in turn.  Rows that tie on every column are treated as consecutive copies.
-    Keys are compared null-safely.
+    also be a list of ``(column, descending)`` pairs, compared in turn.  Rows
+    that tie on every column are treated as consecutive copies.  Null keys
+    form their own group.
     """
     base = df.columns
     parts = bucket if isinstance(bucket, list) else [(bucket, bucket_descending)]
     b_names = [f"{_B}{i}" for i in range(len(parts))]
+    # Keys are carried as (text, is-null) pairs so that every join below is a
+    # plain equi-join on the partitioning columns.
     d = df
+    key_cols = []
+    for j, k in enumerate(keys):
+        d = d.withColumn(f"_scan_kc{j}", F.coalesce(F.col(k).cast("string"), F.lit("")))
+        d = d.withColumn(f"_scan_kn{j}", F.col(k).isNull())
+        key_cols += [f"_scan_kc{j}", f"_scan_kn{j}"]
+    keys = key_cols
     for name, (col, _) in zip(b_names, parts):
         d = d.withColumn(name, col)
     for i, s in enumerate(scans):
         d = d.withColumn(f"_scan_v{i}", s.value)
+    # The rows cross one exchange, on (key, bucket); the copy collapse, the
+    # bucket totals, the join of the carry and the window all reuse it.
+    d = d.repartition(*keys, *b_names)
     if collapse and all(_groupable(f.dataType) for f in d.schema.fields):
         g = d.groupBy(*d.columns).agg(F.count(F.lit(1)).alias(_W))
     else:
@@ -124,13 +136,8 @@ def ordered_scan(
             else by_key.rowsBetween(1, Window.unboundedFollowing)
         )
         carry_cols.append(_AGG[s.op](F.col(f"_scan_t{i}")).over(frame).alias(f"_scan_c{i}"))
-    key_alias = {k: f"_scan_k{j}" for j, k in enumerate(keys)}
-    cb = [f"_scan_cb{i}" for i in range(len(parts))]
-    carry = totals.select(
-        *[F.col(k).alias(key_alias[k]) for k in keys], *[F.col(n).alias(c) for n, c in zip(b_names, cb)], *carry_cols
-    )
-    cond = [g[k].eqNullSafe(carry[key_alias[k]]) for k in keys] + [g[n] == carry[c] for n, c in zip(b_names, cb)]
-    joined = g.join(carry, cond, "left").drop(*key_alias.values(), *cb)
+    carry = totals.select(*keys, *b_names, *carry_cols)
+    joined = g.join(carry, [*keys, *b_names], "left")
 
     # Within each (key, bucket): aggregate of the rows strictly before / after.
     local = Window.partitionBy(*keys, *b_names).orderBy(*order)
