@@ -118,3 +118,35 @@ def test_export_round_trip_with_sheet_split(spark):
     assert got == want
     first_01 = cells.where("path like '%review_01.xlsx' and sheet = 'first' and col = 2").orderBy("row")
     assert [r.literal for r in first_01.collect()] == ["6", "5", "4"]
+
+
+def test_formula_evaluation_reproduces_cached_results(spark, sf001):
+    from quietfeed.operators.formulas import evaluate_formulas
+    from quietfeed.sources.tables import read_table
+
+    cells = cells_of(decode_workbooks(read_table(spark, sf001, "review_workbooks")))
+    ev = evaluate_formulas(cells).cache()
+    held_out = ev.where(F.col("cached").isNotNull())
+    close = (F.col("value") == F.col("cached")) | (
+        F.abs(F.col("value").try_cast("double") - F.col("cached").try_cast("double")) <= 2.5e-6
+    )
+    assert held_out.count() > 0
+    assert held_out.where(~close | F.col("value").isNull()).count() == 0
+    assert ev.where(F.col("cached").isNull() & F.col("value").isNull()).count() == 0
+
+
+def test_formula_blank_and_chain(spark):
+    cells = spark.createDataFrame(
+        [("p", "s", "B1", None, "A1>9", None), ("p", "s", "C1", None, "A1=0", None),
+         ("p", "s", "D1", None, 'IF(C1="TRUE","yes","no")', None), ("p", "s", "E1", "4", None, None),
+         ("p", "s", "F1", None, "E1*2.5", None), ("p", "s", "G1", None, "SUM(E1:F1)", None)],
+        "path string, sheet string, address string, literal string, formula string, cached string",
+    )
+    from quietfeed.operators.formulas import evaluate_formulas
+
+    got = {r.address: (r.value, r.supported) for r in evaluate_formulas(cells).collect()}
+    assert got["B1"] == ("FALSE", True)
+    assert got["C1"] == ("TRUE", True)
+    assert got["D1"] == ("yes", True)
+    assert got["F1"] == ("10", True)
+    assert got["G1"] == (None, False)
