@@ -150,3 +150,16 @@ def test_formula_blank_and_chain(spark):
     assert got["D1"] == ("yes", True)
     assert got["F1"] == ("10", True)
     assert got["G1"] == (None, False)
+
+
+def test_positions_agree_between_scan_and_window(spark):
+    from quietfeed.plans.workbooks import positioned_rows
+
+    stage = spark.createDataFrame(
+        [(f"FRCOMM0{d}00{i % 3}", i, None if i % 5 == 0 else i % 4) for d in (1, 2) for i in range(9)],
+        "territory_uid string, id long, n long",
+    )
+    by_scan = sorted(map(tuple, positioned_rows("s", stage, 4, None).collect()))
+    by_window = sorted(map(tuple, positioned_rows("s", stage, 4, []).collect()))
+    mixed = sorted(map(tuple, positioned_rows("s", stage, 4, ["01"]).collect()))
+    assert by_scan == by_window == mixed
