@@ -15,10 +15,13 @@ histories = st.lists(
 )
 
 
-def _runs(spark, rows):
+def _data(rows):
     base = datetime(2024, 3, 1)
-    data = [(base + timedelta(days=d), "w", k, i, c, "finished", "success") for i, (k, d, c) in enumerate(rows)]
-    return spark.createDataFrame(data, RUN_TABLE)
+    return [(base + timedelta(days=d), "w", k, i, c, "finished", "success") for i, (k, d, c) in enumerate(rows)]
+
+
+def _runs(spark, rows):
+    return spark.createDataFrame(_data(rows), RUN_TABLE)
 
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -27,8 +30,9 @@ SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[Healt
 @SETTINGS
 @given(rows=histories)
 def test_order_and_partitioning_do_not_matter(spark, rows):
-    a = sorted(detect_silences(_runs(spark, rows)).candidates.collect())
-    b = sorted(detect_silences(_runs(spark, list(reversed(rows))).repartition(3)).candidates.collect())
+    data = _data(rows)
+    a = sorted(detect_silences(spark.createDataFrame(data, RUN_TABLE)).candidates.collect())
+    b = sorted(detect_silences(spark.createDataFrame(data[::-1], RUN_TABLE).repartition(3)).candidates.collect())
     assert a == b
 
 
