@@ -13,12 +13,21 @@ TERRITORY_NAME = "nom commune"
 def read_territories_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Tab-separated territory file with a header; every column stays text so
     that codes keep leading zeros."""
-    return spark.read.option("sep", "\t").option("header", True).option("inferSchema", False).csv(path)
+    return (
+        spark.read.option("sep", "\t").option("header", True).option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_territories_tsv(territories: DataFrame, path: str) -> None:
-    """Write a territory table as tab-separated text with a header."""
-    territories.write.mode("overwrite").option("sep", "\t").option("header", True).csv(path)
+    """Write a territory table as tab-separated text with a header; blanks
+    around names are kept."""
+    (
+        territories.write.mode("overwrite").option("sep", "\t").option("header", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_departments_json(spark: SparkSession, path: str) -> DataFrame:
