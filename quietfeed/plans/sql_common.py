@@ -1,7 +1,8 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) used to test the jobs.
+"""Shared pieces of the SQL statements (DuckDB dialect) that state what each
+job returns; the tests compare the jobs with them.
 
-Each query's reference SQL is a complete statement over the raw tables,
-registered as views under their own names.
+Each statement is complete and reads the raw tables, registered as views under
+their own names.
 """
 
 
