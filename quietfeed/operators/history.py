@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietfeed.functions.time import DAY_US, days_us, epoch_micros, micros_between
-from quietfeed.operators.scan import Scan, ordered_scan
+from quietfeed.operators.scan import Key, Scan, ordered_scan
 from quietfeed.sources.schemas import FLAGGED_COLUMNS, PAIRED_COLUMNS, RUN_COLUMNS, STOPPED_COLUMNS
 
 LONG_MAX = (1 << 63) - 1
@@ -51,17 +51,17 @@ class SilenceRules:
 DEFAULT_RULES = SilenceRules()
 
 
-def newest_first() -> list[Column]:
+def newest_first() -> list[Key]:
     """Newest run first: time descending (untimed runs last), then lowest id,
     then lowest count; the remaining columns only order exact ties."""
     return [
-        F.col("updated_at").desc_nulls_last(),
-        F.col("id").asc_nulls_last(),
-        F.col("item_scraped_count").asc_nulls_last(),
-        F.col("territory_uid").asc_nulls_last(),
-        F.col("website").asc_nulls_last(),
-        F.col("finish_reason").asc_nulls_last(),
-        F.col("status").asc_nulls_last(),
+        Key("updated_at", "desc_nulls_last"),
+        Key("id"),
+        Key("item_scraped_count"),
+        Key("territory_uid"),
+        Key("website"),
+        Key("finish_reason"),
+        Key("status"),
     ]
 
 

@@ -46,6 +46,32 @@ class Scan:
 
 _AGG = {"sum": F.sum, "min": F.min, "max": F.max}
 
+_FLIP = {
+    "asc_nulls_first": "desc_nulls_last",
+    "asc_nulls_last": "desc_nulls_first",
+    "desc_nulls_first": "asc_nulls_last",
+    "desc_nulls_last": "asc_nulls_first",
+}
+
+
+@dataclass(frozen=True)
+class Key:
+    """One sort key: a column and how it sorts (``asc_nulls_last`` and so on)."""
+
+    col: str | Column
+    how: str = "asc_nulls_last"
+
+    def column(self) -> Column:
+        c = F.col(self.col) if isinstance(self.col, str) else self.col
+        return getattr(c, self.how)()
+
+    def reversed(self) -> "Key":
+        return Key(self.col, _FLIP[self.how])
+
+
+def sort_columns(order: list[Key], reverse: bool = False) -> list[Column]:
+    return [(k.reversed() if reverse else k).column() for k in order]
+
 
 def _groupable(dt: T.DataType) -> bool:
     if isinstance(dt, T.MapType):
@@ -81,7 +107,7 @@ def expand_copies(df: DataFrame, weight: str, index: str, chunk: int = 4096) ->
 def ordered_scan(
     df: DataFrame,
     keys: list[str],
-    order: list[Column],
+    order: list[Key],
     bucket: Column | list[tuple[Column, bool]],
     scans: list[Scan],
     collapse: bool = True,
@@ -89,7 +115,8 @@ def ordered_scan(
 ) -> DataFrame:
     """Add one column per ``Scan`` to ``df``.
 
-    ``order`` sorts the rows of one key; ``bucket`` is a non-null column whose
+    ``order`` sorts the rows of one key and must be total over rows that are
+    not exact copies; ``bucket`` is a non-null column whose
     ascending order (descending with ``bucket_descending``) agrees with
     ``order``: rows of an earlier bucket always come first.  ``bucket`` may
     also be a list of ``(column, descending)`` pairs, compared in turn.  Rows
@@ -126,29 +153,29 @@ def ordered_scan(
 
     # Bucket totals and the carry from all earlier (or later) buckets.
     totals = g.groupBy(*keys, *b_names).agg(*[_AGG[s.op](contrib(i, s)).alias(f"_scan_t{i}") for i, s in enumerate(scans)])
-    b_order = [F.col(n).desc() if desc else F.col(n).asc() for n, (_, desc) in zip(b_names, parts)]
-    by_key = Window.partitionBy(*keys).orderBy(*b_order) if keys else Window.orderBy(*b_order)
-    carry_cols = []
-    for i, s in enumerate(scans):
-        frame = (
-            by_key.rowsBetween(Window.unboundedPreceding, -1)
-            if s.direction == "before"
-            else by_key.rowsBetween(1, Window.unboundedFollowing)
-        )
-        carry_cols.append(_AGG[s.op](F.col(f"_scan_t{i}")).over(frame).alias(f"_scan_c{i}"))
+    # Both directions use a frame that ends just before the row: Spark runs
+    # such frames in one pass, while frames open to the end are recomputed
+    # for every row.  'after' scans therefore run over the reversed order.
+    def by_key(reverse: bool) -> Window:
+        b_order = [F.col(n).desc() if desc != reverse else F.col(n).asc() for n, (_, desc) in zip(b_names, parts)]
+        w = Window.partitionBy(*keys).orderBy(*b_order) if keys else Window.orderBy(*b_order)
+        return w.rowsBetween(Window.unboundedPreceding, -1)
+
+    carry_cols = [
+        _AGG[s.op](F.col(f"_scan_t{i}")).over(by_key(s.direction == "after")).alias(f"_scan_c{i}")
+        for i, s in enumerate(scans)
+    ]
     carry = totals.select(*keys, *b_names, *carry_cols)
     joined = g.join(carry, [*keys, *b_names], "left")
 
     # Within each (key, bucket): aggregate of the rows strictly before / after.
-    local = Window.partitionBy(*keys, *b_names).orderBy(*order)
+    def local(reverse: bool) -> Window:
+        w = Window.partitionBy(*keys, *b_names).orderBy(*sort_columns(order, reverse))
+        return w.rowsBetween(Window.unboundedPreceding, -1)
+
     edge_cols = []
     for i, s in enumerate(scans):
-        frame = (
-            local.rowsBetween(Window.unboundedPreceding, -1)
-            if s.direction == "before"
-            else local.rowsBetween(1, Window.unboundedFollowing)
-        )
-        edge = _AGG[s.op](contrib(i, s)).over(frame)
+        edge = _AGG[s.op](contrib(i, s)).over(local(s.direction == "after"))
         edge_cols.append(_combine(s.op, edge, F.col(f"_scan_c{i}")).alias(f"_scan_e{i}"))
     edged = joined.select(*g.columns, *edge_cols)
 
