@@ -2,6 +2,7 @@
 the parquet scan, and no single-partition window touches the run rows."""
 
 import os
+import re
 
 from quietfeed.plans.detection import stages
 
@@ -30,3 +31,17 @@ def test_row_windows_are_partitioned(spark, sf0001):
         if "Window [" in line:
             assert "_scan_b" in line or "territory_uid" in line, line
     assert os.path.isdir(sf0001)
+
+
+def test_scan_rows_cross_one_exchange(spark, sf0001):
+    stopped = stages(spark, sf0001).stopped
+    stopped.collect()
+    plan = re.sub(r"#\d+L?", "", stopped._jdf.queryExecution().executedPlan().toString())
+    final = plan.split("== Initial Plan ==")[0]
+    row_exchanges = [
+        line for line in final.splitlines()
+        if "Exchange hashpartitioning(_scan_kc0, _scan_kn0, _scan_b0" in line and "ReusedExchange" not in line
+    ]
+    assert len(row_exchanges) == 1, row_exchanges
+    assert "ReusedExchange" in final
+    assert "UnboundedFollowing" not in final
