@@ -25,10 +25,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="quietfeed-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        # The folder is registered with the SparkContext (a core setting cannot
+        # be changed on a running session), so later calls find it there.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quietfeed-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
