@@ -11,6 +11,8 @@ reads one twice.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,20 @@ from quietfeed.sources.schemas import RUN_COLUMNS
 INGEST_COLUMNS = RUN_COLUMNS + ["source_file"]
 
 
+def export_file_stream(spark: SparkSession, path: str, files_per_batch: int = 100) -> DataFrame:
+    """Arriving files of an export folder tree as a stream of ``(file_name,
+    body)`` rows, ``file_name`` relative to ``path``.  Spark's file listing
+    skips names starting with ``_`` or ``.``."""
+    root = path.rstrip("/") + "/"
+    tail = re.escape(root.split(":", 1)[-1].lstrip("/"))
+    files = (
+        spark.readStream.format("text").option("wholetext", True).option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", True).load(root)
+    )
+    rel = F.regexp_extract(F.col("_metadata.file_path"), tail + "(.*)$", 1)
+    return files.select(rel.alias("file_name"), F.col("value").alias("body"))
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, out: str, folder: str = EXPORT_FOLDER) -> None:
     """Normalise one micro-batch of files into ``out/runs/batch=N`` and list
     its malformed files in ``out/quarantine/batch=N``."""

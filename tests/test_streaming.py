@@ -83,3 +83,23 @@ def test_detection_stream_matches_batch_and_survives_failure(spark):
     want = sorted(tuple(r) for r in detect_silences(everything).candidates.select(*STOPPED_COLUMNS).collect())
     assert got == want
     assert [r.territory_uid for r in detection.current_alerts(spark, f"{work}/state").collect()] == ["FRCOMM02002"]
+
+
+def test_ingest_from_a_real_folder(spark):
+    import os
+
+    from quietfeed.plans.workbooks import local_path
+
+    work = scratch_path(spark, "t-folder")
+    root = local_path(f"{work}/in")
+    files = {"exports/incoming/a.json": _export(1, 2), "exports/incoming/b.json": _export(2, 3),
+             "exports/incoming/notes.txt": "not an export", "exports/incoming/bad.json": "[{"}
+    for name, body in files.items():
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w") as fh:
+            fh.write(body)
+    q = ingest.start_ingest(ingest.export_file_stream(spark, f"{work}/in", 1), f"{work}/out", f"{work}/ck")
+    q.awaitTermination()
+    runs = ingest.ingested_runs(spark, f"{work}/out")
+    assert sorted(r.source_file for r in runs.collect()) == ["exports/incoming/a.json"] * 2 + ["exports/incoming/b.json"] * 3
+    assert [r.file_name for r in ingest.quarantined_files(spark, f"{work}/out").collect()] == ["exports/incoming/bad.json"]
