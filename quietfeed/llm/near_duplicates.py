@@ -1,19 +1,22 @@
 """Documents whose sets of word shingles have a Jaccard similarity of at least 0.8.
 
 Candidates come from a partition of the shingle universe.  Two sets that similar differ in
-at most a ninth of their joint size, d shingles.  Where the universe is dealt into more than
-d segments by hash, some segment holds the same shingles of both.  Each document writes one
-signature per segment, documents with an equal signature are compared exactly.
+at most a ninth of their joint size, d shingles.  Where the universe is dealt into m segments by hash, at least m - d of them hold the
+same shingles of both.  Each document writes signatures of segments or sets of segments, and
+documents with an equal signature are compared: first by a small sketch that can only rule pairs
+out, then exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietfeed.llm.storage import stored
@@ -31,37 +34,52 @@ while BANDS[-1] < 1 << 40:
     BANDS.append(-(-BANDS[-1] * 5 // 4))
 
 
+#: Up to seven differences, the number of segments for each; the signatures are those of all
+#: segments but as many as there are differences, so at most 126.
+SMALL = {1: 4, 2: 6, 3: 7, 4: 8, 5: 9, 6: 9, 7: 10}
+
+
 @dataclass(frozen=True)
 class Allocation:
     """How a size band spends its signatures.
 
-    ``segments`` parts of the universe, of which the first ``indexed`` are written.  At least
-    ``needed`` must be compared.  ``deletions``: signatures with any one shingle left out are
-    written too, so a segment that differs by one still matches, and counts for two.
+    ``segments`` parts of the universe, of which the first ``indexed`` are written, and at least
+    ``needed`` must be compared.  ``left_out`` is 0 for a signature per segment; else each
+    signature covers all segments but so many.
     """
 
     segments: int
     indexed: int
     needed: int
-    deletions: bool
+    left_out: int
 
 
 def allocation(band: int) -> Allocation:
     """The cheapest way to cover the differences that a band allows.
 
-    With few differences, half as many segments with one-deletion neighbourhoods write about as
-    many signatures, of twice as many shingles, and so match by chance more rarely.  Beyond that
-    plain segments are cheaper; a quarter more than needed leaves room to pass over common ones.
-    Differences fall on segments at random, so each segment of a similar pair is equal with a
-    probability over 1/e.  Of 64 segments none is equal in 1 of 10^12 such pairs, which is no
-    more than chance equality of hashes, so no more than 80 are written.
+    Small sets get neighbourhoods: signatures of nearly the whole set, with the segments that may
+    differ deleted.  Their number grows too fast for larger sets, which get one signature for each
+    segment; a quarter more than needed leaves room to pass over common ones.  Differences fall on
+    segments at random, so each segment of a similar pair is equal with a probability over 1/e.  Of
+    64 segments none is equal in 1 of 10^12 such pairs, which is no more than chance equality of
+    hashes, so no more than 80 are written.
     """
     differences = 2 * (BANDS[band + 1] - 1) // 9
-    if differences < 8:
-        parts = differences // 2 + 1
-        return Allocation(parts, parts, parts, True)
+    if differences in SMALL:
+        return Allocation(SMALL[differences], SMALL[differences], SMALL[differences], differences)
     segments = (differences + 1) * 5 // 4
-    return Allocation(segments, min(segments, 80), min(differences + 1, 64), False)
+    return Allocation(segments, min(segments, 80), min(differences + 1, 64), 0)
+
+
+def _subsets(segments: int, left_out: int) -> np.ndarray:
+    """A row for each choice of segments, 1 for those that stay."""
+    chosen = np.ones((comb(segments, left_out), segments), np.uint64)
+    for row, gone in enumerate(combinations(range(segments), left_out)):
+        chosen[row, list(gone)] = 0
+    return chosen
+
+
+SUBSETS = {left_out: _subsets(segments, left_out) for left_out, segments in SMALL.items()}
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -84,7 +102,7 @@ def signatures(shingles: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
     own = int(np.searchsorted(BANDS, len(shingles), "right")) - 1
     for scheme, band in enumerate((own, own + 1)):
         plan = allocation(band)
-        if plan.segments == 1 and BANDS[band + 1] <= 5:
+        if BANDS[band + 1] <= 5:
             continue  # so small that only equal sets are similar
         salt = np.uint64(band * 0x1000193 + 1)
         segment = (mixed(shingles + salt) >> np.uint64(32)).astype(np.int64) % plan.segments
@@ -93,8 +111,9 @@ def signatures(shingles: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
         totals = np.zeros(plan.indexed, np.uint64)
         np.add.at(totals, segment, members)
         names = mixed(np.arange(plan.indexed, dtype=np.uint64) + (salt << np.uint64(32)))
-        if plan.deletions:
-            yield np.concatenate([mixed(totals + names), np.unique(mixed(totals[segment] - members + names[segment]))]), scheme
+        if plan.left_out:
+            chosen = SUBSETS[plan.left_out]
+            yield mixed(chosen @ totals + mixed(np.arange(len(chosen), dtype=np.uint64) + (salt << np.uint64(32)))), scheme
             continue
         filled = np.bincount(segment, minlength=plan.indexed) > 0
         # Empty segments say little; they are passed over where enough others are left.
@@ -153,18 +172,72 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of 256 bins, at most 255.
+
+    The bins' differences add up to no more than the sets' own difference.
+    """
+    return np.minimum(np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
             part = batch.slice(at, 512)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([s.view(np.int64) for s in shingle_sets(part.column(1))], pa.list_(pa.int64()))],
-                                             ["doc", "shingles"])
+            sets = list(shingle_sets(part.column(1)))
+            yield pa.RecordBatch.from_arrays([
+                part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([sketch(s) for s in sets], pa.binary(256)).cast(pa.binary()),
+                pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc", "size", "sketch", "shingles"])
+
+
+def _bins(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16)
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.RecordBatch]:
+    """(a, b) pairs of different components in a signature's group that the sketches allow.
+
+    ``every`` gives all of them, else each member is paired with the nearest one only.
+    Rows are (signature, doc, component, size, sketch), sorted by signature.
+    """
+    def pairs(group: pa.Table) -> Iterator[pa.RecordBatch]:
+        signature, doc, component, size = (group.column(k).to_numpy() for k in range(4))
+        bins = _bins(group.column(4))
+        best, partner = np.full(len(doc), 1 << 30), np.arange(len(doc))
+        step, first = 1, np.arange(len(doc) - 1)
+        while len(first := first[first + step < len(doc)]) and len(first := first[signature[first] == signature[first + step]]):
+            apart = first[component[first] != component[first + step]]
+            for at in range(0, len(apart), 4096):
+                i = apart[at : at + 4096]
+                j = i + step
+                distance = np.abs(bins[i] - bins[j]).sum(1)
+                near = 9 * distance <= size[i] + size[j]
+                i, j, distance = i[near], j[near], distance[near]
+                if every and len(i):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(doc[i], doc[j])), pa.array(np.maximum(doc[i], doc[j]))], ["a", "b"])
+                for x, y in ((i, j), (j, i)):
+                    closer = distance < best[x]
+                    best[x[closer]], partner[x[closer]] = distance[closer], y[closer]
+            step += 1
+        found = np.flatnonzero(partner != np.arange(len(doc)))
+        if not every and len(found):
+            a, b = doc[found], doc[partner[found]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        signature = rows.column(0).to_numpy()
+        open_from = int(np.searchsorted(signature, signature[-1]))
+        if open_from:
+            yield from pairs(rows.slice(0, open_from))
+        held = rows.slice(open_from)
+    if held is not None:
+        yield from pairs(held)
 
 
 #: A signature that more sets have is passed over by those that have enough others.
 COMMON = 64
-#: In each round so many members of a group are compared with the group's other components.
-PIVOTS = 32
 #: Up to this many ids (about 100 MB) are copied to every task to pick texts by.
 BROADCAST_IDS = 4_000_000
 
@@ -204,47 +277,59 @@ def connected(links: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of (a, b) pairs those whose sets are similar."""
-    def side(doc: str, shingles: str) -> DataFrame:
-        return sets.select(F.col("doc").alias(doc), F.col("shingles").alias(shingles))
-
-    both = pairs.join(side("doc_a", "of_a"), F.col("a") == F.col("doc_a")).join(side("doc_b", "of_b"), F.col("b") == F.col("doc_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    sizes = F.size("of_a") + F.size("of_b")
-    return both.select("a", "b", common.alias("common"), sizes.alias("sizes")).where(
+    @F.arrow_udf("long")
+    def distance(a: pa.Array, b: pa.Array) -> pa.Array:
+        parts = [np.abs(_bins(a[k : k + 4096]) - _bins(b[k : k + 4096])).sum(1) for k in range(0, len(a), 4096)]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *parts]).astype(np.int64))
+
+    def side(doc: str, *columns: str) -> DataFrame:
+        return sets.select(F.col("doc").alias(f"doc_{doc}"), *[F.col(c).alias(f"{c}_{doc}") for c in columns])
+
+    for columns in (("size", "sketch"), ("shingles",)):
+        for doc in "ab":
+            pairs = pairs.join(side(doc, *columns), F.col(doc) == F.col(f"doc_{doc}"))
+        if "sketch" in columns:
+            pairs = pairs.where(9 * distance("sketch_a", "sketch_b") <= F.col("size_a") + F.col("size_b"))
+            pairs = stored(pairs.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes")), "candidate-pairs")
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return pairs.select("a", "b", "sizes", common.alias("common")).where(
         DENOMINATOR * F.col("common") >= NUMERATOR * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
 def _link(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Components of the similarity graph over all pairs that share a signature.
+    """(doc, component) of the similarity graph over all pairs that share a signature.
 
-    Members already connected need no comparison.  In each round some members of every group,
-    its pivots, are compared with all members of other components, and then leave the group,
-    until each group is connected or has no pair left.  Copies of one text thus cost one
-    comparison each, and no pair of different components is passed over.
+    First every member of a group is compared with the group's first one, which connects copies
+    at the cost of one comparison each.  Then only members of different components are left to
+    compare: each with its nearest one by sketch, as long as that connects any, and at last all
+    that the sketches allow.
     """
-    links = components = None
-    pivots = 1
+    firsts = groups.groupBy(F.col("signature").alias("at")).agg(F.min("doc").alias("a"))
+    pairs = groups.join(firsts, F.col("signature") == F.col("at")).where("doc != a").select("a", F.col("doc").alias("b")).distinct()
+    links = stored(_similar(pairs, sets), "similar-pairs")
+    sketches = sets.select(F.col("doc").alias("member"), "size", "sketch")
+    every = False
     while True:
-        if components is not None:
-            groups = groups.join(components.withColumnRenamed("doc", "member"), F.col("doc") == F.col("member"), "left").select(
-                "signature", "doc", F.coalesce("component", "doc").alias("component"))
-        else:
-            groups = groups.withColumn("component", F.col("doc"))
-        groups = stored(groups, "signature-groups")
-        open_groups = groups.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        groups = stored(groups.join(open_groups.select("signature"), "signature", "left_semi"), "open-groups")
-        if groups.isEmpty():
-            return components
-        first = F.row_number().over(Window.partitionBy("signature").orderBy("doc"))
-        chosen = groups.withColumn("place", first).where(F.col("place") <= pivots).drop("place")
-        chosen = stored(chosen.select(F.col("signature").alias("at"), F.col("doc").alias("pivot"), F.col("component").alias("its")), "pivots")
-        pairs = groups.join(chosen, F.col("signature") == F.col("at")).where(F.col("component") != F.col("its")).select(
-            F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct()
-        found = stored(_similar(pairs, sets), "similar-pairs")
-        links = found if links is None else links.union(found)
         components = connected(links)
-        groups = groups.join(chosen, (F.col("signature") == F.col("at")) & (F.col("doc") == F.col("pivot")), "left_anti").select("signature", "doc")
-        pivots = PIVOTS
+        if every:
+            return components
+        labelled = groups.join(components.withColumnRenamed("doc", "labelled"), F.col("doc") == F.col("labelled"), "left").select(
+            "signature", "doc", F.coalesce("component", "doc").alias("component"))
+        labelled = stored(labelled, "signature-groups")
+        open_groups = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        rows = labelled.join(open_groups.select("signature"), "signature", "left_semi").join(sketches, F.col("doc") == F.col("member"))
+        rows = rows.select("signature", "doc", "component", "size", "sketch").repartition("signature").sortWithinPartitions("signature")
+
+        def compared(every: bool) -> DataFrame:
+            found = rows.mapInArrow(lambda batches: _candidates(batches, every), "a long, b long").distinct()
+            return stored(_similar(found, sets), "similar-pairs")
+
+        found = compared(False)
+        if found.isEmpty():
+            every, found = True, compared(True)
+            if found.isEmpty():
+                return components
+        links = links.union(found)
 
 
 def near_duplicates(docs: DataFrame, ident: str = "doc_id", text: str = "text") -> DataFrame:
@@ -265,11 +350,11 @@ def near_duplicates(docs: DataFrame, ident: str = "doc_id", text: str = "text")
     groups = stored(_groups(texts, classes), "signature-groups")
     wanted = stored(groups.select(F.col("doc").alias("wanted")).distinct(), "documents-to-compare")
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
-    sets = texts.join(wanted, F.col("doc") == F.col("wanted"), "left_semi").mapInArrow(_sets, "doc long, shingles array<long>")
+    sets = texts.join(wanted, F.col("doc") == F.col("wanted"), "left_semi").mapInArrow(
+        _sets, "doc long, size long, sketch binary, shingles array<long>")
     components = _link(groups, stored(sets.dropDuplicates(["doc"]), "shingle-sets"))
     named = classes.select(F.col("set_key").alias("k"), F.col("doc").alias("first"))
-    if components is not None:
-        named = named.join(components, F.col("first") == F.col("doc"), "left").select("k", F.coalesce("component", "first").alias("first"))
+    named = named.join(components, F.col("first") == F.col("doc"), "left").select("k", F.coalesce("component", "first").alias("first"))
     named = stored(named, "set-components")
     return profiles.join(named, F.col("set_key") == F.col("k"), "left").select(
         F.col("doc").alias(ident), "n_shingles", F.coalesce("first", "doc").alias("component_id"))
