@@ -20,17 +20,37 @@ ISO_8601_PATTERN = (
 )
 
 
+# The other spellings: without separators, without seconds, minutes or any time, with more
+# digits of a fraction, and with offsets of hours only or without a colon.
+ISO_8601_ANY = (
+    r"^(\d{4})(-?)(\d{2})\2(\d{2})(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+)
+
+
+def _any_spelling(text: Column) -> tuple[Column, Column]:
+    """(wall-clock text, offset as +hh:mm) of the rarer spellings; digits below a microsecond are cut."""
+    year, month, day, hour, minute, second, fraction, zone = (
+        F.regexp_extract(text, ISO_8601_ANY, k) for k in (1, 3, 4, 5, 6, 7, 8, 9))
+    clock = F.concat_ws(":", *[F.when(part == "", "00").otherwise(part) for part in (hour, minute, second)])
+    wall = F.concat(F.concat_ws("-", year, month, day), F.lit(" "), clock, F.lit("."), F.rpad(F.substring(fraction, 1, 6), 6, "0"))
+    digits = F.rpad(F.regexp_replace(zone, ":", ""), 5, "0")
+    offset = F.when(zone.isin("", "Z"), zone).otherwise(F.concat(F.substring(digits, 1, 3), F.lit(":"), F.substring(digits, 4, 2)))
+    return wall, offset
+
+
 def parse_iso_utc(text: Column | str) -> Column:
     """ISO 8601 text to a UTC ``TIMESTAMP_NTZ``; null when absent or invalid."""
     text = F.col(text) if isinstance(text, str) else text
-    ok = text.rlike(ISO_8601_PATTERN)
+    usual = text.rlike(ISO_8601_PATTERN)
+    ok = usual | text.rlike(ISO_8601_ANY)
+    other_wall, other_zone = _any_spelling(text)
     local = F.concat_ws(
         " ",
         F.regexp_extract(text, ISO_8601_PATTERN, 1),
         F.regexp_extract(text, ISO_8601_PATTERN, 2),
     )
-    wall = F.when(ok, local.try_cast("timestamp_ntz"))
-    zone = F.regexp_extract(text, ISO_8601_PATTERN, 3)
+    wall = F.when(usual, local).when(ok, other_wall).try_cast("timestamp_ntz")
+    zone = F.when(usual, F.regexp_extract(text, ISO_8601_PATTERN, 3)).otherwise(other_zone)
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_min = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
         sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))

@@ -55,3 +55,16 @@ def test_repeats_kept(spark):
     raw = _raw(spark, [None, None])
     assert normalize_runs(raw.unionByName(raw)).count() == 4
     assert normalize_runs(raw).select(F.col("updated_at")).first()[0] == datetime(2021, 3, 1, 10)
+
+
+def test_iso_8601_spellings(spark):
+    from quietfeed.functions.time import parse_iso_utc
+
+    cases = {
+        "2024-03-05T10:02:33+0200": "2024-03-05 08:02:33", "2024-03-05T10:02:33-02": "2024-03-05 12:02:33",
+        "2024-03-05T10:02": "2024-03-05 10:02:00", "2024-03-05": "2024-03-05 00:00:00", "20240305T100233Z": "2024-03-05 10:02:33",
+        "2024-03-05T10:02:33.123456789": "2024-03-05 10:02:33.123456", "2024-03-05T10:02:33.5+00:00": "2024-03-05 10:02:33.5",
+        "2024-0305": None, "2024-02-30": None, "unknown": None, "": None, None: None,
+    }
+    rows = spark.createDataFrame([(k,) for k in cases], "t string").select("t", parse_iso_utc("t").cast("string").alias("at")).collect()
+    assert {r.t: r["at"] for r in rows} == cases
