@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quietfeed.functions.time import DAY_US, days_us, epoch_micros, micros_between
 from quietfeed.operators.scan import Key, Scan, ordered_scan
+from quietfeed.session import written_copy
 from quietfeed.sources.schemas import FLAGGED_COLUMNS, PAIRED_COLUMNS, RUN_COLUMNS, STOPPED_COLUMNS
 
 LONG_MAX = (1 << 63) - 1
@@ -38,7 +39,7 @@ class SilenceRules:
     min_runs: int = 2
     active_above: int = 9
     threshold_days: float = 12.0
-    bucket_seconds: int = 3600
+    bucket_seconds: int = 7 * 86_400
 
     def with_threshold(self, days: float) -> "SilenceRules":
         return replace(self, threshold_days=days)
@@ -101,7 +102,7 @@ def key_summary(runs: DataFrame, rules: SilenceRules = DEFAULT_RULES) -> DataFra
 def attach_summary(runs: DataFrame, rules: SilenceRules = DEFAULT_RULES) -> DataFrame:
     """Rows of sufficiently observed keys, each with its key's summary."""
     key = rules.key
-    summary = key_summary(runs, rules).where(F.col("runs_with_id") >= rules.min_runs)
+    summary = written_copy(key_summary(runs, rules).where(F.col("runs_with_id") >= rules.min_runs), "key-summary")
     return runs.join(summary, key, "inner").select(*runs.columns, "latest", "ever_active")
 
 
@@ -246,13 +247,14 @@ class DetectorStages:
 def detect_silences(runs: DataFrame, rules: SilenceRules = DEFAULT_RULES) -> DetectorStages:
     """All stages of the detector over a run table.
 
+    The one-row-per-key summary is written at once, under the checkpoint folder.
     ``runs`` must have the seven run columns.  The result is lazy; the stages
     share one plan, so writing several of them should start from a persisted or
     written copy of ``runs``.
     """
     runs = runs.select(*RUN_COLUMNS)
     key = rules.key
-    summary = key_summary(runs, rules).where(F.col("runs_with_id") >= rules.min_runs)
+    summary = written_copy(key_summary(runs, rules).where(F.col("runs_with_id") >= rules.min_runs), "key-summary")
     attached = runs.join(summary, key, "inner")
     sufficient = attached.select(*RUN_COLUMNS)
     paired_x = _paired(attached, RUN_COLUMNS)
@@ -262,7 +264,8 @@ def detect_silences(runs: DataFrame, rules: SilenceRules = DEFAULT_RULES) -> Det
     flagged_text = spreadsheet_flags(paired, rules)
     stopped_x = reverse_running_sum(flagged_x.where("is_stopped"), rules)
     stopped = stopped_x.select(*STOPPED_COLUMNS)
-    ever_active_rows = stopped_x.where("ever_active").select(*STOPPED_COLUMNS)
+    # The sum runs per key, so keys that were never active can go before it.
+    ever_active_rows = reverse_running_sum(flagged_x.where("is_stopped and ever_active"), rules).select(*STOPPED_COLUMNS)
     ever_active_keys = summary.where(
         F.col("latest").isNotNull() & (F.col("latest.ncount") == 0) & F.col("ever_active")
     ).select(key)

@@ -38,7 +38,7 @@ def with_territory_name(rows: DataFrame, territories: DataFrame, keep: list[str]
 def with_department(rows: DataFrame, departments: DataFrame) -> DataFrame:
     """Left join of rows to the fixed-size department table by the 2-character
     code; groupings of communes and unknown codes get null."""
-    lookup = F.broadcast(departments.select(F.col("dept_code").alias("_dc"), "dept_name"))
+    lookup = departments.select(F.col("dept_code").alias("_dc"), "dept_name")
     coded = rows.withColumn("dept_code", department_code("territory_uid"))
     return coded.join(lookup, coded["dept_code"] == lookup["_dc"], "left").drop("_dc")
 
