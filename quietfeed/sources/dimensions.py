@@ -37,16 +37,11 @@ def read_departments_json(spark: SparkSession, path: str) -> DataFrame:
     return entries
 
 
-def write_departments_json(departments: DataFrame, path: str, max_entries: int = 10_000) -> None:
+def write_departments_json(departments: DataFrame, path: str) -> None:
     """Write a code-to-name table as a single JSON object file.
 
-    A lookup object is one document, so its entries meet in one task; the table
-    is a fixed-size dimension, and ``max_entries`` guards against writing a
-    growing table this way.
+    A lookup object is one document, so its entries meet in one task.
     """
-    n = departments.count()
-    if n > max_entries:
-        raise ValueError(f"{n} entries is too many for a single JSON lookup object")
     obj = departments.agg(
         F.to_json(F.map_from_entries(F.collect_list(F.struct("dept_code", "dept_name")))).alias("value")
     )
