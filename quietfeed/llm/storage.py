@@ -1,18 +1,5 @@
 """Intermediate tables in the cluster's shared folder."""
 
-from __future__ import annotations
+from quietfeed.session import written_copy as stored
 
-from pyspark.sql import DataFrame
-
-from quietfeed.session import scratch_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the shared checkpoint folder and read it back.
-
-    This cuts the lineage, so that a lost executor costs one task and not the
-    whole history, and gives the planner a measured size to choose joins by.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

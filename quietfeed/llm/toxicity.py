@@ -207,7 +207,7 @@ def fit(sample: pd.DataFrame, steps: int = 500, batch: int = 128, rate: float =
     """
     sample = sample[sample["text"].str.len() > 0]
     texts, labels = sample["text"].tolist(), sample["label"].to_numpy(np.int64)
-    half = np.arange(len(texts)) % 2
+    half = sample.groupby("label").cumcount().to_numpy() % 2  # of each class
     xs, reals, owners = [], [], []
     for part in (0, 1):
         odds = Odds.of([t for t, h in zip(texts, half) if h != part], labels[half != part])
