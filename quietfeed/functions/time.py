@@ -8,6 +8,8 @@ subtracted.  Anything that is not ISO 8601 gives null instead of failing the job
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,6 +60,17 @@ def parse_iso_utc(text: Column | str) -> Column:
     return F.when(ok, wall - F.make_dt_interval(F.lit(0), F.lit(0), offset_min))
 
 
+def parse_run_time(text: Column | str, formats: Sequence[str] = ()) -> Column:
+    """ISO 8601 text, or text in one of the caller's ``formats`` (Spark datetime patterns), to UTC.
+
+    ISO 8601 goes first, then the formats in order; null when none fits.  The formats are read in
+    the session's time zone, which the jobs set to UTC.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    declared = [F.try_to_timestamp(text, F.lit(f)).cast("timestamp_ntz") for f in formats]
+    return F.coalesce(parse_iso_utc(text), *declared)
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Exact microseconds from ``start`` to ``end``; null when either is null."""
     start = F.col(start) if isinstance(start, str) else start

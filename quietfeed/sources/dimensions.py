@@ -6,28 +6,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TERRITORY_CODE = "code commune"
-TERRITORY_NAME = "nom commune"
+#: Headers of the territory file, by the column they become.
+TERRITORY_HEADERS = {"code_commune": "code commune", "nom_commune": "nom commune"}
+#: Every value is quoted, with quotes doubled, so tabs, line breaks and outer blanks are kept.
+_TSV = {"sep": "\t", "header": True, "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8",
+        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_territories_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Tab-separated territory file with a header; every column stays text so
-    that codes keep leading zeros."""
-    return (
-        spark.read.option("sep", "\t").option("header", True).option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    """All columns of a tab-separated territory file with a header.
+
+    Every column stays text as stored, so codes keep leading zeros; empty text is null.
+    """
+    rows = spark.read.options(**_TSV, multiLine=True, inferSchema=False).csv(path)
+    return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
+
+
+def read_territory_names(spark: SparkSession, path: str) -> DataFrame:
+    """Codes and names of the territory file under the column names that the report joins on."""
+    rows = read_territories_tsv(spark, path)
+    return rows.select(*[F.col(f"`{header}`").alias(name) for name, header in TERRITORY_HEADERS.items()])
 
 
 def write_territories_tsv(territories: DataFrame, path: str) -> None:
-    """Write a territory table as tab-separated text with a header; blanks
-    around names are kept."""
-    (
-        territories.write.mode("overwrite").option("sep", "\t").option("header", True)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    """Write a territory table as tab-separated text with the headers of the territory file."""
+    territories.withColumnsRenamed(TERRITORY_HEADERS).write.mode("overwrite").options(**_TSV, quoteAll=True).csv(path)
 
 
 def read_departments_json(spark: SparkSession, path: str) -> DataFrame:

@@ -88,10 +88,8 @@ def test_detection_stream_matches_batch_and_survives_failure(spark):
 def test_ingest_from_a_real_folder(spark):
     import os
 
-    from quietfeed.plans.workbooks import local_path
-
     work = scratch_path(spark, "t-folder")
-    root = local_path(f"{work}/in")
+    root = f"{work}/in".removeprefix("file:")
     files = {"exports/incoming/a.json": _export(1, 2), "exports/incoming/b.json": _export(2, 3),
              "exports/incoming/notes.txt": "not an export", "exports/incoming/bad.json": "[{"}
     for name, body in files.items():

@@ -138,7 +138,7 @@ def test_formula_evaluation_reproduces_cached_results(spark, sf001):
 def test_formula_blank_and_chain(spark):
     cells = spark.createDataFrame(
         [("p", "s", "B1", None, "A1>9", None), ("p", "s", "C1", None, "A1=0", None),
-         ("p", "s", "D1", None, 'IF(C1="TRUE","yes","no")', None), ("p", "s", "E1", "4", None, None),
+         ("p", "s", "D1", None, 'IF(C1=TRUE,"yes","no")', None), ("p", "s", "E1", "4", None, None),
          ("p", "s", "F1", None, "E1*2.5", None), ("p", "s", "G1", None, "SUM(E1:F1)", None)],
         "path string, sheet string, address string, literal string, formula string, cached string",
     )
@@ -152,6 +152,62 @@ def test_formula_blank_and_chain(spark):
     assert got["G1"] == (None, False)
 
 
+def test_formula_kinds_and_chains(spark):
+    from quietfeed.operators.formulas import evaluate_formulas
+
+    formulas = {
+        "B1": "(A1-A2)", "B2": "((A1))", "B3": "-A1", "B4": "A1-A2-1", "B5": "A1+A2*2", "B6": "other!A1", "B7": '"5"=5',
+        "B8": "IF(A1=5,TRUE,FALSE)", "B9": "A1/Z9", "B10": "B9+1", "B11": '(IF(A3="x","a)","b"))', "B12": "B12+1", "B13": "A3*2",
+        "C1": "A1+1", "C2": "C1+1", "C3": "C2+1", "C4": "C3+1", "C5": "(A1)-(A2)", "B14": "Z9", "B15": 'Z9=""', "B16": "$A$1=5",
+    }
+    rows = [("p", "s", "A1", "number", "5", None, None), ("p", "s", "A2", "number", "1.5", None, None), ("p", "s", "A3", "string", "x", None, None)]
+    rows += [("p", "s", address, None, None, f, None) for address, f in formulas.items()]
+    cells = spark.createDataFrame(
+        rows, "path string, sheet string, address string, value_type string, literal string, formula string, cached string")
+    got = {r.address: (r.value, r.value_type) for r in evaluate_formulas(cells).collect() if r.supported}
+    assert got == {
+        "B1": ("3.5", "number"), "B2": ("5", "number"), "B3": ("-5", "number"), "B7": ("FALSE", "boolean"), "B8": ("TRUE", "boolean"),
+        "B9": ("#DIV/0!", "error"), "B10": ("#DIV/0!", "error"), "B11": ("a)", "string"), "B12": (None, None), "B13": ("#VALUE!", "error"),
+        "C1": ("6", "number"), "C2": ("7", "number"), "C3": ("8", "number"), "C4": ("9", "number"),
+        "B14": ("0", "number"), "B15": ("TRUE", "boolean"), "B16": ("TRUE", "boolean"),
+    }
+
+
+def test_export_of_odd_ids_and_texts(spark):
+    odd = "a\rb\x01 _x000D_ <&>\n"
+    stage = spark.createDataFrame([("F", 1, odd), ("FRCOMM:/1", 2, "x"), (None, 3, "y"), ("FRCOMM%1", 4, "")],
+                                  "territory_uid string, id long, note string")
+    out = scratch_path(spark, "export-odd")
+    manifest = export_review_workbooks({"only": stage}, out)
+    assert sorted((r.shard, r.rows) for r in manifest.collect()) == [("", 1), ("%1", 1), (":/", 1), ("none", 1)]
+    cells = cells_of(decode_workbooks(read_workbook_folder(spark, out)))
+    assert sorted(r.literal for r in cells.where("row = 2 and col = 3").collect()) == ["", odd, "x", "y"]
+
+
+def test_export_keeps_rows_when_files_are_cut(spark):
+    stage = spark.range(20).selectExpr("'FRCOMM01001' as territory_uid", "id")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 3)
+    try:
+        out = scratch_path(spark, "export-cut")
+        export_review_workbooks({"only": stage}, out)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert cells_of(decode_workbooks(read_workbook_folder(spark, out))).where("row > 1 and col = 2").count() == 20
+
+
+def test_stored_empty_text_is_a_result():
+    import xml.etree.ElementTree as ET
+
+    from quietfeed.sources.xlsx import _cell_record
+
+    def cell(inner, kind):
+        return _cell_record(ET.fromstring(f'<c xmlns="{MAIN_NS}" r="A1" t="{kind}">{inner}</c>'), [], 1, 1)
+
+    assert cell("<f>B1</f><v></v>", "str")[3:] == ("string", None, "B1", "")
+    assert cell("<f>B1</f>", "str")[3:] == (None, None, "B1", None)
+    assert cell("<v></v>", "n") is None
+
+
 def test_positions_agree_between_scan_and_window(spark):
     from quietfeed.plans.workbooks import positioned_rows
 
