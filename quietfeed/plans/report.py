@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quietfeed.functions.codes import territory_code
 from quietfeed.operators import report as R
 from quietfeed.operators.history import latest_per_key
 from quietfeed.plans.detection import load_runs, stages
@@ -147,3 +148,15 @@ FROM candidates c JOIN territories t ON substr(c.territory_uid, 7) = t.code_comm
 LEFT JOIN departments d ON (CASE WHEN substr(c.territory_uid, 1, 6) <> 'FREPCI' THEN substr(c.territory_uid, 7, 2) END) = d.dept_code""",
     detector_ctes(),
 )
+
+
+def unscraped_territories(spark: SparkSession, folder: str) -> DataFrame:
+    """Territories of the lookup that no run has ever reached, with their population."""
+    reached = read_table(spark, folder, "collect_runs").select(territory_code("territory_uid").alias("reached")).distinct()
+    listed = read_table(spark, folder, "territories").groupBy("code_commune").agg(F.max("population").alias("population"))
+    return listed.join(reached, F.col("code_commune") == F.col("reached"), "left_anti")
+
+
+UNSCRAPED_TERRITORIES_SQL = """SELECT code_commune, max(population) AS population FROM territories
+WHERE code_commune NOT IN (SELECT substr(territory_uid, 7) FROM collect_runs WHERE territory_uid IS NOT NULL)
+GROUP BY code_commune"""
