@@ -1,78 +1,122 @@
-"""Passages that repeat across a corpus, found by hashing lines."""
+"""Passages that repeat across a corpus, found by hashing the sentences of its lines."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quietfeed.llm.storage import stored
 from quietfeed.session import ship_code
 from quietfeed.sources.tables import read_table
 
-LINES = "ident {ident}, at int, start int, end int, words int, digest binary"
+UNITS = ("ident {ident}, at int, start int, end int, words int, before int, after int, digest binary, body string")
+#: A unit ends at a line feed, or at a full stop, exclamation or question mark before white space.
+UNIT_END = re.compile(r"\n|[.!?]\s")
 
 
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per line with a word: its number among them, its place, and a digest of its words."""
+def _units_of(text: str) -> list[tuple[int, int, list[str]]]:
+    """(start, end, lower-case words) of each line or sentence with a word."""
+    ends = [m.end() for m in UNIT_END.finditer(text)]
+    places = zip([0, *ends], [*(e - 1 for e in ends), len(text)])
+    return [(start, end, words) for start, end in places if (words := text[start:end].lower().split())]
+
+
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per unit: its number, place, words, those of its neighbours, a digest and its normalised text."""
+    kinds = (*[pa.int32()] * 6, pa.binary(), pa.string())
     for batch in batches:
-        for first in range(0, batch.num_rows, 256):
-            part = batch.slice(first, 256)
+        for first in range(0, batch.num_rows, 64):
+            part = batch.slice(first, 64)
             rows, source = [], []
             for n, text in enumerate(part.column(1).to_pylist()):
-                at = start = 0
-                for line in (text or "").split("\n"):
-                    if words := line.lower().split():
-                        digest = blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest()
-                        rows.append((at, start, start + len(line), len(words), digest))
-                        source.append(n)
-                        at += 1
-                    start += len(line) + 1
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = (pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
+                units = _units_of(text or "")
+                counts = [0, *(len(words) for _, _, words in units), 0]
+                for at, (start, end, words) in enumerate(units):
+                    body = " ".join(words)
+                    digest = blake2b(body.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+                    rows.append((at, start, end, *(counts[at + k] for k in (1, 0, 2)), digest, body))
+                    source.append(n)
+            columns = list(zip(*rows)) or [()] * len(kinds)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array(source, pa.int32())), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
-                ["ident", "at", "start", "end", "words", "digest"])
+                ["ident", "at", "start", "end", "words", "before", "after", "digest", "body"])
+
+
+def _shared_edge(mine: Column, theirs: Column, last: bool) -> Column:
+    """Number of equal words at the end (``last``) or the start of two texts; none where one is missing."""
+    a, b = F.split(mine, " "), F.split(theirs, " ")
+    if last:
+        a, b = F.reverse(a), F.reverse(b)
+    differs = F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True)
+    return F.when(differs > 0, differs - 1).when(differs == 0, F.size(a)).otherwise(0)
+
+
+def _edges(short: DataFrame, units: DataFrame) -> DataFrame:
+    """(ident, run, more): words by which a passage goes on into the units around it."""
+    first, last = F.col("first_at"), F.col("last_first_at")
+    wanted = short.select("ident", "run", F.explode(F.array(
+        F.struct(F.lit("mine").alias("whose"), F.lit(True).alias("before"), F.col("ident").alias("of"), (F.col("from") - 1).alias("n")),
+        F.struct(F.lit("theirs").alias("whose"), F.lit(True).alias("before"), F.col("first_ident").alias("of"), (first - 1).alias("n")),
+        F.struct(F.lit("mine").alias("whose"), F.lit(False).alias("before"), F.col("ident").alias("of"), (F.col("to") + 1).alias("n")),
+        F.struct(F.lit("theirs").alias("whose"), F.lit(False).alias("before"), F.col("last_first_ident").alias("of"), (last + 1).alias("n")),
+    )).alias("w")).select(F.col("ident").alias("in"), "run", "w.*")
+    wanted = stored(wanted, "neighbours-to-compare")
+    found = wanted.join(units.select("ident", "at", "body"), (F.col("of") == F.col("ident")) & (F.col("n") == F.col("at")))
+    sides = found.groupBy("in", "run", "before").agg(F.max(F.when(F.col("whose") == "mine", F.col("body"))).alias("mine"),
+                                                     F.max(F.when(F.col("whose") == "theirs", F.col("body"))).alias("theirs"))
+    more = F.when(F.col("before"), _shared_edge(F.col("mine"), F.col("theirs"), True)).otherwise(
+        _shared_edge(F.col("mine"), F.col("theirs"), False))
+    return sides.groupBy(F.col("in").alias("ident"), "run").agg(F.sum(more).alias("more"))
 
 
 def find_repeats(docs: DataFrame, ident: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
     """Passages to remove: (ident, start, end, n_words, first_ident, first_start).
 
-    Lines are compared by their lower-case words.  The first occurrence of a line, by document
-    id and then by place, stays.  Neighbouring lines that have all occurred before form one
-    passage, and passages of at least ``min_words`` words are returned, with their place in the
-    original text (code points, end exclusive) and the place where their first line first stood.
+    Lines are cut into sentences, which are compared by their lower-case words.  The first
+    occurrence of a sentence, by document id and then by place, stays.  Neighbours that have all
+    occurred before form one passage, which may go on into a part of the sentences around it.
+    Passages of at least ``min_words`` words, those parts included, are returned, with the place
+    of their whole sentences in the original text (code points, end exclusive) and the place
+    where their first sentence first stood.
 
-    Null and empty texts have no lines.  Rows that share an id count as one document: where two
-    of them hold a line at the same place, both keep it.
+    Null and empty texts have no sentences.  Rows that share an id count as one document: where
+    two of them hold a sentence at the same place, both keep it.
     """
     ship_code()
     kind = docs.schema[ident].dataType.simpleString()
-    lines = docs.select(F.col(ident).alias("ident"), F.col(text).alias("text")).mapInArrow(_lines, LINES.format(ident=kind))
-    lines = stored(lines.where(F.col("ident").isNotNull()), "lines")
-    # Two steps, so that a line that a third of all documents share is counted where it is read.
-    per_document = lines.groupBy("digest", "ident").agg(F.min("start").alias("start"), F.count("*").alias("n"))
+    units = docs.select(F.col(ident).alias("ident"), F.col(text).alias("text")).mapInArrow(_units, UNITS.format(ident=kind))
+    units = stored(units.where(F.col("ident").isNotNull()), "sentences")
+    # Two steps, so that a sentence that a third of all documents share is counted where it is read.
+    per_document = units.groupBy("digest", "ident").agg(F.min("start").alias("start"), F.min("at").alias("at"), F.count("*").alias("n"))
     firsts = per_document.groupBy("digest").agg(
-        F.min("ident").alias("first_ident"), F.min_by("start", "ident").alias("first_start"), F.sum("n").alias("n"))
-    firsts = stored(firsts.where("n > 1").withColumnRenamed("digest", "known"), "repeated-lines")
-    again = lines.join(firsts, F.col("digest") == F.col("known")).where(
+        F.min("ident").alias("first_ident"), F.min_by("start", "ident").alias("first_start"),
+        F.min_by("at", "ident").alias("first_at"), F.sum("n").alias("n"))
+    firsts = stored(firsts.where("n > 1").withColumnRenamed("digest", "known"), "repeated-sentences")
+    again = units.drop("body").join(firsts, F.col("digest") == F.col("known")).where(
         (F.col("ident") != F.col("first_ident")) | (F.col("start") != F.col("first_start")))
     again = again.dropDuplicates(["ident", "at", "start"])
     order = Window.partitionBy("ident").orderBy("at", "start")
     passages = again.withColumn("run", F.col("at") - F.row_number().over(order)).groupBy("ident", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
-        F.min_by("first_ident", "at").alias("first_ident"), F.min_by("first_start", "at").alias("first_start"))
-    return passages.where(F.col("n_words") >= min_words).select(
+        F.min("at").alias("from"), F.max("at").alias("to"), F.min_by("before", "at").alias("before"), F.max_by("after", "at").alias("after"),
+        *[F.min_by(c, "at").alias(c) for c in ("first_ident", "first_start", "first_at")],
+        *[F.max_by(c, "at").alias(f"last_{c}") for c in ("first_ident", "first_at")])
+    passages = stored(passages.where(F.col("before") + F.col("n_words") + F.col("after") >= min_words), "passages")
+    edges = stored(_edges(passages.where(F.col("n_words") < min_words), units), "passage-edges")
+    whole = passages.join(edges, ["ident", "run"], "left").withColumn("n_words", F.col("n_words") + F.coalesce("more", F.lit(0)))
+    return whole.where(F.col("n_words") >= min_words).select(
         F.col("ident").alias(ident), "start", "end", "n_words", F.col("first_ident").alias(f"first_{ident}"), "first_start")
 
 
 def remove_repeats(docs: DataFrame, ident: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
     """The documents without the passages of :func:`find_repeats`.
 
-    Returns all input columns; the line feed after a removed passage goes with it.
+    Returns all input columns; the white space character after a removed passage goes with it.
     """
     cuts = find_repeats(docs, ident, text, min_words).groupBy(F.col(ident).alias("cut")).agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))

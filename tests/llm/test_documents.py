@@ -139,6 +139,20 @@ def test_repeated_passages(spark, docs, nothing):
     assert find_repeats(nothing).count() == 0 and remove_repeats(docs).columns == docs.columns
 
 
+def test_repeated_passage_inside_a_line(spark):
+    ws = words(90, 82)
+    # Sentences of 25, 10 and 25 words; only parts of the outer ones are copied.
+    text = f"{' '.join(ws[:25])}. {' '.join(ws[25:35])}. {' '.join(ws[35:60])}."
+    long, short = ws[3:25], ws[35:57]
+    copy = f"new start {' '.join(long)}. {' '.join(ws[25:35])}. {' '.join(short)} new end."
+    less = f"new start {' '.join(ws[10:25])}. {' '.join(ws[25:35])}. {' '.join(ws[35:50])} new end."
+    only = f"{' '.join(ws[25:35])}."
+    table = spark.createDataFrame([(1, text), (2, copy), (3, less), (4, only), (5, f"{' '.join(ws[60:])}. {only}")], "doc_id long, text string")
+    start = copy.index(ws[25] + " " + ws[26])
+    got = [tuple(r) for r in find_repeats(table).collect()]
+    assert got == [(2, start, start + len(only), 54, 1, text.index(only))]
+
+
 def _components(texts):
     sets = {}
     for ident, text in texts:
