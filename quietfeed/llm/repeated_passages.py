@@ -14,7 +14,7 @@ from quietfeed.llm.storage import stored
 from quietfeed.session import ship_code
 from quietfeed.sources.tables import read_table
 
-UNITS = ("ident {ident}, at int, start int, end int, words int, before int, after int, digest binary, body string")
+UNITS = ("ident {ident}, at int, start int, end int, words int, before int, after int, digest long, body string")
 #: A unit ends at a line feed, or at a full stop, exclamation or question mark before white space.
 UNIT_END = re.compile(r"\n|[.!?]\s")
 
@@ -28,7 +28,7 @@ def _units_of(text: str) -> list[tuple[int, int, list[str]]]:
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per unit: its number, place, words, those of its neighbours, a digest and its normalised text."""
-    kinds = (*[pa.int32()] * 6, pa.binary(), pa.string())
+    kinds = (*[pa.int32()] * 6, pa.int64(), pa.string())
     for batch in batches:
         for first in range(0, batch.num_rows, 64):
             part = batch.slice(first, 64)
@@ -38,7 +38,7 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts = [0, *(len(words) for _, _, words in units), 0]
                 for at, (start, end, words) in enumerate(units):
                     body = " ".join(words)
-                    digest = blake2b(body.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+                    digest = int.from_bytes(blake2b(body.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
                     rows.append((at, start, end, *(counts[at + k] for k in (1, 0, 2)), digest, body))
                     source.append(n)
             columns = list(zip(*rows)) or [()] * len(kinds)
@@ -77,7 +77,7 @@ def _edges(short: DataFrame, units: DataFrame) -> DataFrame:
 def find_repeats(docs: DataFrame, ident: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
     """Passages to remove: (ident, start, end, n_words, first_ident, first_start).
 
-    Lines are cut into sentences, which are compared by their lower-case words.  The first
+    Lines are cut into sentences, which are compared by 64-bit hashes of their lower-case words.  The first
     occurrence of a sentence, by document id and then by place, stays.  Neighbours that have all
     occurred before form one passage, which may go on into a part of the sentences around it.
     Passages of at least ``min_words`` words, those parts included, are returned, with the place
@@ -91,15 +91,14 @@ def find_repeats(docs: DataFrame, ident: str = "doc_id", text: str = "text", min
     kind = docs.schema[ident].dataType.simpleString()
     units = docs.select(F.col(ident).alias("ident"), F.col(text).alias("text")).mapInArrow(_units, UNITS.format(ident=kind))
     units = stored(units.where(F.col("ident").isNotNull()), "sentences")
-    # Two steps, so that a sentence that a third of all documents share is counted where it is read.
-    per_document = units.groupBy("digest", "ident").agg(F.min("start").alias("start"), F.min("at").alias("at"), F.count("*").alias("n"))
-    firsts = per_document.groupBy("digest").agg(
-        F.min("ident").alias("first_ident"), F.min_by("start", "ident").alias("first_start"),
-        F.min_by("at", "ident").alias("first_at"), F.sum("n").alias("n"))
-    firsts = stored(firsts.where("n > 1").withColumnRenamed("digest", "known"), "repeated-sentences")
+    # Combined where it is read, so a sentence that a third of all documents share is one row a task.
+    firsts = units.groupBy(F.col("digest").alias("known")).agg(F.min(F.struct("ident", "at", "start")).alias("first"), F.count("*").alias("n"))
+    firsts = firsts.where("n > 1").select("known", *[F.col(f"first.{c}").alias(f"first_{c}") for c in ("ident", "at", "start")])
+    firsts = stored(firsts, "repeated-sentences")
     again = units.drop("body").join(firsts, F.col("digest") == F.col("known")).where(
         (F.col("ident") != F.col("first_ident")) | (F.col("start") != F.col("first_start")))
-    again = again.dropDuplicates(["ident", "at", "start"])
+    # Dealt by document once, for dropping repeated rows as well as for the order of the sentences.
+    again = again.drop("digest", "known").repartition("ident").dropDuplicates(["ident", "at", "start"])
     order = Window.partitionBy("ident").orderBy("at", "start")
     passages = again.withColumn("run", F.col("at") - F.row_number().over(order)).groupBy("ident", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
