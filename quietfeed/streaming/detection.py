@@ -36,7 +36,8 @@ def detect_batch(batch: DataFrame, batch_id: int, state: str, rules: SilenceRule
     key = rules.key
     runs = normalize_runs(batch).withColumn("bucket", _bucket(key, buckets))
     runs.write.mode("overwrite").partitionBy("bucket").parquet(f"{state}/history/batch={batch_id}")
-    history = spark.read.parquet(f"{state}/history")
+    # The schema is stated, since a first batch without rows leaves no file to take it from.
+    history = spark.read.schema(runs.schema.add("batch", "long")).parquet(f"{state}/history")
     mine = history.where(F.col("batch") == batch_id)
     touched_buckets = [r["bucket"] for r in mine.select("bucket").distinct().collect()]
     touched = mine.where(F.col(key).isNotNull()).select(key).distinct()

@@ -85,6 +85,14 @@ def test_detection_stream_matches_batch_and_survives_failure(spark):
     assert [r.territory_uid for r in detection.current_alerts(spark, f"{work}/state").collect()] == ["FRCOMM02002"]
 
 
+def test_detection_accepts_an_empty_first_batch(spark):
+    state = scratch_path(spark, "t-empty-batch")
+    detection.detect_batch(_raw_rows(spark, ARRIVALS[0]).limit(0), 0, state)
+    assert detection.current_alerts(spark, state).count() == 0
+    detection.detect_batch(_raw_rows(spark, [r for batch in ARRIVALS for r in batch]), 1, state)
+    assert [r.territory_uid for r in detection.current_alerts(spark, state).collect()] == ["FRCOMM02002"]
+
+
 def test_ingest_from_a_real_folder(spark):
     import os
 
