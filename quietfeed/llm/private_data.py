@@ -115,20 +115,12 @@ def _disclosing_terms(found: DataFrame, docs: DataFrame, text: str, rules: Discl
     terms = terms.where((F.col("contexts") >= rules.min_contexts) & F.col("term").rlike(r"\p{L}{3}"))
     usual = F.col("named_in") / F.lit(max(found.count(), 1))
 
-    def carried(seen_in: str) -> Column:
-        return F.log(F.col("together") / F.col(seen_in) / usual) / F.log(1 / usual)
-
-    # A word is in at least as many documents as have it beside any identifier.  Where that alone
-    # makes it carry too little, as with all common words, its documents need not be counted.
-    beside = near.select("key", F.explode(F.array_distinct("near")).alias("neighbour")).groupBy("neighbour").agg(
-        F.count_distinct("key").alias("seen_beside"))
-    terms = terms.join(named, "identifier").where(usual < 1).join(beside, F.col("term") == F.col("neighbour")).where(
-        carried("seen_beside") >= rules.generalise_at)
-    terms = stored(terms.drop("neighbour", "seen_beside"), "company-of-identifiers")
-    wanted = stored(terms.select("term").distinct(), "terms-to-count")
+    share = F.log(F.col("together") / F.col("seen_in") / usual) / F.log(1 / usual)
+    terms = stored(terms.join(named, "identifier").where(usual < 1), "company-of-identifiers")
+    # All words are counted where they are read, and only the counts meet the terms.
     words = docs.select(F.explode(F.array_distinct(word_array(F.col(text)))).alias("word"))
-    counted = words.join(wanted, F.col("word") == F.col("term")).groupBy("term").agg(F.count("*").alias("seen_in"))
-    return terms.join(counted, "term").withColumn("carried", carried("seen_in")).where(
+    counted = words.groupBy("word").agg(F.count("*").alias("seen_in"))
+    return terms.join(counted, F.col("term") == F.col("word")).withColumn("carried", share).where(
         F.col("carried") >= rules.generalise_at).select("identifier", "term", (F.col("carried") >= rules.remove_at).alias("remove"))
 
 
