@@ -114,7 +114,6 @@ def _disclosing_terms(found: DataFrame, docs: DataFrame, text: str, rules: Discl
                                                    F.count_distinct("context").alias("contexts"))
     terms = terms.where((F.col("contexts") >= rules.min_contexts) & F.col("term").rlike(r"\p{L}{3}"))
     usual = F.col("named_in") / F.lit(max(found.count(), 1))
-
     share = F.log(F.col("together") / F.col("seen_in") / usual) / F.log(1 / usual)
     terms = stored(terms.join(named, "identifier").where(usual < 1), "company-of-identifiers")
     # All words are counted where they are read, and only the counts meet the terms.
