@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietfeed.llm.storage import stored
-from quietfeed.llm.words import SPACES, bind, word_array
+from quietfeed.llm.words import bind, word_array
 from quietfeed.sources.tables import read_table
 
 #: Kinds in the order in which spans with the same start are listed.
@@ -34,12 +34,11 @@ IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 
 @dataclass(frozen=True)
 class DisclosureRules:
-    """A word counts as company of an identifier within ``reach`` characters of it.  It
-    needs ``min_contexts`` different surroundings as evidence, so copies of one text prove
+    """A word is company of an identifier wherever it stands in a text that names it.  It
+    needs ``min_contexts`` different texts as evidence, so copies of one text prove
     nothing.  Words that carry at least ``generalise_at`` of the information about the
     identifier are generalised, from ``remove_at`` on they are removed."""
 
-    reach: int = 60
     min_contexts: int = 3
     generalise_at: float = 0.7
     remove_at: float = 0.9
@@ -99,6 +98,12 @@ def identifiers(text: Column) -> Column:
     return F.sort_array(F.concat(*parts))
 
 
+def _context(words: Column) -> Column:
+    """Equal for copies of a text, also for most with a few changed words: the least of two hashes over its pairs of neighbouring words."""
+    return F.xxhash64(*[F.array_min(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(F.lit(n), a, b)))
+                        for n in range(2)])
+
+
 def _disclosing_terms(found: DataFrame, docs: DataFrame, text: str, rules: DisclosureRules) -> DataFrame:
     """(identifier, term, remove) of the words that give an identifier away.
 
@@ -106,13 +111,20 @@ def _disclosing_terms(found: DataFrame, docs: DataFrame, text: str, rules: Discl
     p(e|w) of those holding the word, the word carries log(p(e|w)/p(e)) / log(1/p(e)) of the
     information: 0 for a word that is nothing special, 1 for one never seen without it.
     """
-    near = found.where(F.size("spans") > 0).select("key", F.explode("spans").alias("s"))
-    near = near.select("key", F.col("s.value").alias("identifier"), F.col("s.near").alias("near"))
-    named = near.groupBy("identifier").agg(F.count_distinct("key").alias("named_in"))
-    terms = near.select("key", "identifier", F.xxhash64("near").alias("context"), F.explode(F.array_distinct("near")).alias("term"))
-    terms = terms.groupBy("identifier", "term").agg(F.count_distinct("key").alias("together"),
-                                                   F.count_distinct("context").alias("contexts"))
-    terms = terms.where((F.col("contexts") >= rules.min_contexts) & F.col("term").rlike(r"\p{L}{3}"))
+    names = found.where(F.size("spans") > 0).select("key", F.explode(F.array_distinct("spans.value")).alias("identifier"))
+    # An identifier in fewer documents can't have as many different texts.
+    named = names.groupBy("identifier").agg(F.count("*").alias("named_in")).where(F.col("named_in") >= rules.min_contexts)
+    named = stored(named, "recurring-identifiers")
+    holders = names.join(named, "identifier").groupBy(F.col("key").alias("holder")).agg(F.collect_set("identifier").alias("identifiers"))
+    texts = docs.join(stored(holders, "texts-with-recurring-identifiers"), F.col("key") == F.col("holder"))
+    # The identifiers are no company of each other; they are taken out anyway.
+    company = F.filter(F.array_distinct("words"), lambda w: w.rlike(r"\p{L}{3}") & ~F.exists("identifiers", lambda i: F.contains(w, i)))
+    texts = texts.select("identifiers", word_array(F.col(text)).alias("words")).select(
+        "identifiers", _context(F.col("words")).alias("context"), company.alias("company"))
+    terms = texts.select("context", "company", F.explode("identifiers").alias("identifier")).select(
+        "context", "identifier", F.explode("company").alias("term"))
+    terms = terms.groupBy("identifier", "term").agg(F.count("*").alias("together"), F.count_distinct("context").alias("contexts"))
+    terms = terms.where(F.col("contexts") >= rules.min_contexts)
     usual = F.col("named_in") / F.lit(max(found.count(), 1))
     share = F.log(F.col("together") / F.col("seen_in") / usual) / F.log(1 / usual)
     terms = stored(terms.join(named, "identifier").where(usual < 1), "company-of-identifiers")
@@ -134,17 +146,7 @@ def find_private(docs: DataFrame, ident: str = "doc_id", text: str = "text",
     """
     keyed = docs.select(F.col(ident).alias("ident"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     keyed = keyed.withColumn("key", F.xxhash64("ident", "text"))
-    reach = rules.reach
-
-    def with_company(s: Column) -> Column:
-        before = F.substring(F.col("text"), F.greatest(s["start"] + 1 - reach, F.lit(1)), F.least(s["start"], F.lit(reach)))
-        after = F.substring(F.col("text"), s["end"] + 1, F.lit(reach))
-        # The outermost words may be cut off, so they are left out.
-        whole = F.concat(F.slice(F.split(before, SPACES), 2, reach), F.reverse(F.slice(F.reverse(F.split(after, SPACES)), 2, reach)))
-        return F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), s["value"].alias("value"),
-                        F.array_remove(whole, "").alias("near"))
-
-    found = keyed.select("ident", "key", F.transform(identifiers(F.col("text")), with_company).alias("spans"))
+    found = keyed.select("ident", "key", identifiers(F.col("text")).alias("spans"))
     found = stored(found, "identifiers")
     terms = stored(_disclosing_terms(found, keyed, "text", rules), "disclosing-terms")
     hit = found.where(F.size("spans") > 0).select("key", F.explode("spans.value").alias("identifier"))

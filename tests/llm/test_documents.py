@@ -115,6 +115,18 @@ def test_words_that_give_an_identifier_away(spark):
     assert all(clean[n] == text for n, text in others)
 
 
+def test_a_name_far_from_the_identifier_gives_it_away(spark):
+    # Invented letters: a name at the head, or alone beside the address, and one closing line for all.
+    closing = "please send all of your questions and remarks about this letter by mail to"
+    far = [(n, f"Zorblax {' '.join(words(60, n + 300))} {closing} who@mail.example.org") for n in range(6)]
+    copies = [(20 + n, f"Quembly {' '.join(words(60, 320))} {closing} copied@mail.example.org") for n in range(6)]
+    start = [(40 + n, f"Frimble ann@mail.example.org {' '.join(words(30, n + 340))}") for n in range(6)]
+    others = [(100 + n, f"{' '.join(words(30, n + 400))} {closing}") for n in range(40)]
+    clean = {r.doc_id: r.text for r in redact(spark.createDataFrame(far + copies + start + others, "doc_id long, text string")).collect()}
+    assert all("Zorblax" not in clean[n] and clean[n].endswith(f"{closing} <email>") for n in range(6))
+    assert all("Quembly" in clean[20 + n] and "Frimble" not in clean[40 + n] for n in range(6))
+
+
 def test_leaks_survive_changed_words(spark, docs):
     items = [(1, " ".join(words(30, 70))), (2, " ".join(words(20, 71))), (3, None), (4, "short one")]
     leaked = words(30, 70)
