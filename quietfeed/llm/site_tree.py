@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,21 +42,51 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
-def blocks(html: str) -> Iterator[tuple[str, bool, bool, str]]:
+class Place(NamedTuple):
+    """Where a block stands.  ``marked`` is the number of the innermost element around it that is marked by name, or 0;
+    ``home`` is the outermost article element around it, else the main element, as (number, ``marked`` of that element)."""
+
+    branch: str = ""
+    home: tuple[int, int] | None = None
+    in_article: bool = False
+    aside: bool = False
+    marked: int = 0
+
+
+def blocks(html: str) -> list[tuple[str, bool, bool, str]]:
     """(branch, in the article, set aside, text) of each block of a page, in page order.
 
     The branch names the elements around the block with their classes.  Character references are
     decoded and white space becomes single spaces; blocks without text are left out.
+
+    Names such as ``has-sidebar`` also stand on elements around an article.  So the names of the
+    elements around the page's longest article don't set them aside.
     """
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # element, branch, in the article, set aside
+    outer: dict[int, int] = {}
+    placed = list(_placed_blocks(html, outer))
+    sizes: dict[tuple[int, int], int] = defaultdict(int)
+    for place, text in placed:
+        if place.home and not place.aside and place.marked == place.home[1]:
+            sizes[place.home] += len(text)
+    around = {0}
+    mark = max(sizes, key=sizes.__getitem__)[1] if sizes else 0
+    while mark:
+        around.add(mark)
+        mark = outer[mark]
+    return [(p.branch, p.home is not None, p.aside or p.marked not in around, text) for p, text in placed]
+
+
+def _placed_blocks(html: str, outer: dict[int, int]) -> Iterator[tuple[Place, str]]:
+    """Each block with its place; ``outer`` gets the next marked element around each marked one."""
+    stack: list[tuple[str, Place]] = [("", Place())]
     parts: list[str] = []
     at = 0
 
-    def block() -> Iterator[tuple[str, bool, bool, str]]:
+    def block() -> Iterator[tuple[Place, str]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield *stack[-1][1:], text
+            yield stack[-1][1], text
 
     while found := TAG.search(html, at):
         parts.append(html[at : found.start()])
@@ -80,14 +111,16 @@ def blocks(html: str) -> Iterator[tuple[str, bool, bool, str]]:
         like = CLOSED_BY_LIKE.get(name, "").split()
         if stack[-1][0] in like or stack[-1][0] == "p":
             stack.pop()
-        _, branch, article, aside = stack[-1]
+        branch, home, in_article, aside, marked = stack[-1][1]
         attributes = found[3] or found[6] or ""
         marks = " ".join(m.strip("\"'").lower() for m in NAMES.findall(attributes))
-        words = set(re.split(r"[^a-z]+", marks))
-        article_here = article or name in ("article", "main")
         # A header inside an article holds its heading; elsewhere it is the site's.
-        aside = aside or name in ASIDE or (name == "header" and not article) or (bool(words & MARKED) and name not in ("html", "body"))
-        stack.append((name, f"{branch}/{name}.{marks}" if len(branch) < 2000 else branch, article_here, aside))
+        aside = aside or name in ASIDE or (name == "header" and not home)
+        if (name == "article" and not in_article) or (name == "main" and not home):
+            home, in_article = (at, marked), name == "article"
+        elif name not in ("html", "body") and not MARKED.isdisjoint(re.split(r"[^a-z]+", marks)):
+            outer[at], marked = marked, at
+        stack.append((name, Place(f"{branch}/{name}.{marks}" if len(branch) < 2000 else branch, home, in_article, aside, marked)))
     parts.append(html[at:])
     yield from block()
 
