@@ -2,7 +2,8 @@
 
 Pages of one host are laid over each other: the elements on the way to a block of text form a
 branch, and a branch counts over all pages that have it.  Where its text and layout hardly vary
-from page to page it carries no content of its own and is cut from every page.
+from page to page it carries no content of its own and is cut from every page, also inside articles.
+Pages with equal main text count once, since an article that many pages repeat is still an article.
 """
 
 from __future__ import annotations
@@ -129,18 +130,27 @@ def _number(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
+def _main_blocks(found: list[tuple[str, bool, bool, str]]) -> list[tuple[str, str]]:
+    """(branch, text) of the blocks that are not set aside: those in the article, or all where there is none."""
+    kept = [(branch, article, text) for branch, article, aside, text in found if not aside]
+    marked = any(article for _, article, _ in kept)
+    return [(branch, text) for branch, article, text in kept if article or not marked]
+
+
 def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, branch, text hash, layout) once for each branch of a page."""
+    """(host, page, branch, text hash, layout) once for each branch of a page; ``page`` is a hash of its main text."""
     for batch in batches:
         rows = []
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             texts = defaultdict(list)
-            for branch, _, _, text in blocks(html or ""):
+            found = blocks(html or "")
+            for branch, _, _, text in found:
                 texts[branch].append(text)
-            rows += [(host, _number(branch), _number("\n".join(t)), min(len(t), 8)) for branch, t in texts.items()]
-        columns = list(zip(*rows)) or [()] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.int64()))],
-                                         ["host", "branch", "content", "layout"])
+            page = _number(" ".join(text for _, text in _main_blocks(found)))
+            rows += [(host, page, _number(branch), _number("\n".join(t)), min(len(t), 8)) for branch, t in texts.items()]
+        columns = list(zip(*rows)) or [()] * 5
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), *[pa.int64()] * 4))],
+                                         ["host", "page", "branch", "content", "layout"])
 
 
 def common_branches(pages: DataFrame, min_pages: int = 8, min_importance: float = 0.2) -> DataFrame:
@@ -149,8 +159,8 @@ def common_branches(pages: DataFrame, min_pages: int = 8, min_importance: float
     A branch's importance is the greater of two entropies over the pages that have it, of its
     texts and of its layouts (number of blocks), as a share of the most that so many pages allow.
     """
-    seen = pages.mapInArrow(_branches, "host string, branch long, content long, layout long")
-    counts = seen.groupBy("host", "branch", "content", "layout").count()
+    seen = pages.mapInArrow(_branches, "host string, page long, branch long, content long, layout long")
+    counts = seen.distinct().groupBy("host", "branch", "content", "layout").count()
     counts = stored(counts, "style-tree")
 
     def entropy(of: str) -> DataFrame:
@@ -165,15 +175,11 @@ def common_branches(pages: DataFrame, min_pages: int = 8, min_importance: float
 
 
 def main_text(html: str | None, common: frozenset[int] = frozenset()) -> str:
-    """The main text of a page, its blocks joined by one space.
+    """The main text of a page, its blocks joined by one space, without those of the branches in ``common``.
 
-    Where the page marks an article, only that counts, and nothing is cut from it but what its own
-    elements set aside: an article that many pages repeat is still an article.
+    Where the page marks an article, only that counts.
     """
-    found = [(branch, article, text) for branch, article, aside, text in blocks(html or "") if not aside]
-    if any(article for _, article, _ in found):
-        return " ".join(text for _, article, text in found if article)
-    return " ".join(text for branch, _, text in found if _number(branch) not in common)
+    return " ".join(text for branch, text in _main_blocks(blocks(html or "")) if not common or _number(branch) not in common)
 
 
 def extract_pages(pages: DataFrame, ident: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
