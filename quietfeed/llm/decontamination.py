@@ -36,14 +36,25 @@ def _seeds(df: DataFrame, ident: str, text: str) -> DataFrame:
     return placed.select(ident, "at", F.explode(F.array(*seeds)).alias("seed"))
 
 
+def _overlap(beside: Column) -> Column:
+    """The most by which equal words (not null) outnumber the others in any stretch."""
+    def step(done: Column, place: Column) -> Column:
+        here = F.greatest(done["here"] + F.when(place.isNull(), -1).otherwise(1), F.lit(0))
+        return F.struct(here.alias("here"), F.greatest(done["best"], here).alias("best"))
+
+    return F.aggregate(beside, F.struct(F.lit(0).alias("here"), F.lit(0).alias("best")), step, lambda done: done["best"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, ident: str = "doc_id", text: str = "text", item: str = "item_id",
-               item_text: str = "text", min_share: float = 0.6) -> DataFrame:
-    """(ident, item, n_words, n_matched, share): the benchmark items that documents contain.
+               item_text: str = "text", min_share: float = 0.6, min_overlap: int = 13) -> DataFrame:
+    """(ident, item, n_words, n_matched, share): the benchmark items that documents contain or quote.
 
     Equal seeds line a document up with an item; then all words of the item are compared
     with those of the document beside them.  An item counts as leaked when at least
     ``min_share`` of its words are found, over all alignments of the two.  Substituted words
-    lower the share only by themselves.
+    lower the share only by themselves.  However long the item, a quotation of a part of it
+    is a leak too: a stretch of one alignment with at least ``min_overlap`` more equal words
+    than substituted ones.
 
     Letter case and punctuation don't matter.  Items shorter than eight words can't be told
     from chance and are never found; null and empty texts contain nothing.  Repeated rows of
@@ -65,10 +76,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, ident: str = "doc_id", tex
     # Places of the item whose word stands at the same place of the document.
     beside = F.transform("item_words", lambda w, i: F.when(
         (F.col("offset") + i >= 0) & (F.get("words", F.col("offset") + i) == w), i))
-    found = aligned.select("doc", "item", F.size("item_words").alias("n_words"), F.explode(F.filter(beside, lambda i: i.isNotNull())).alias("place"))
-    matched = found.groupBy("doc", "item", "n_words").agg(F.count_distinct("place").alias("n_matched"))
+    found = aligned.select("doc", "item", F.size("item_words").alias("n_words"), bind(beside, lambda b: F.struct(
+        F.filter(b, lambda i: i.isNotNull()).alias("places"), _overlap(b).alias("overlap"))).alias("m"))
+    found = found.select("doc", "item", "n_words", "m.overlap", F.explode("m.places").alias("place"))
+    matched = found.groupBy("doc", "item", "n_words").agg(F.count_distinct("place").alias("n_matched"), F.max("overlap").alias("overlap"))
     share = F.col("n_matched") / F.col("n_words")
-    return matched.where(share >= min_share).select(F.col("doc").alias(ident), F.col("item").alias(item), "n_words", "n_matched", share.alias("share"))
+    return matched.where((share >= min_share) | (F.col("overlap") >= min_overlap)).select(F.col("doc").alias(ident), F.col("item").alias(item), "n_words", "n_matched", share.alias("share"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,6 +139,15 @@ def test_leaks_survive_changed_words(spark, docs):
     assert find_leaks(docs, benchmark).count() == 0 and find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_quotations_of_a_long_item_are_leaks(spark):
+    item = words(300, 75)
+    quoted = item[100:250]
+    quoted[30], quoted[90] = "changed", "words"
+    texts = [(1, " ".join(words(80, 76) + quoted + words(50, 77))), (2, " ".join(words(80, 78) + item[40:50] + words(50, 79)))]
+    got = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id, r.n_words) for r in got.collect()] == [(1, 1, 300)]
+
+
 def test_repeated_passages(spark, docs, nothing):
     passage, other = " ".join(words(60, 80)), " ".join(words(30, 81))
     texts = [(5, f"own\n{passage}\nlast"), (3, f"first\n{passage}"), (7, f"{passage.upper()}\n\n{other}\nx"), (8, f"{other}\nnew"), (9, None),
