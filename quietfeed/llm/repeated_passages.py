@@ -56,14 +56,45 @@ def _shared_edge(mine: Column, theirs: Column, last: bool) -> Column:
     return F.when(differs > 0, differs - 1).when(differs == 0, F.size(a)).otherwise(0)
 
 
+def _sources(short: DataFrame, units: DataFrame, min_words: int) -> DataFrame:
+    """The passages that reach ``min_words`` with the words around them, and for either side the place that shares most.
+
+    All earlier places of a passage's outermost sentences count, not only the first: a short
+    sentence may first stand in an unrelated text.  Hashes of the first 1, 2, ... words that
+    follow a sentence (before it: of the last) find the longest match without comparing pairs.
+    """
+    ends = stored(short.select("ident", "run", F.explode(F.array(
+        F.struct(F.lit(True).alias("before"), F.col("from").alias("at"), F.col("first_digest").alias("digest")),
+        F.struct(F.lit(False).alias("before"), F.col("to").alias("at"), F.col("last_digest").alias("digest")))).alias("e")).select(
+            "ident", "run", "e.*"), "passage-ends")
+    places = units.select("ident", "at", "digest").join(ends.select("before", "digest").distinct(), "digest")
+    places = stored(places.withColumn("next", F.col("at") + F.when(F.col("before"), -1).otherwise(1)), "places-of-passage-ends")
+    words = F.split("body", " ")
+    beside = units.select(F.col("ident").alias("of"), F.col("at").alias("n"), "body")
+    beside = places.join(beside, (F.col("ident") == F.col("of")) & (F.col("next") == F.col("n"))).select(
+        "before", "digest", "ident", "at", F.slice(F.when(F.col("before"), F.reverse(words)).otherwise(words), 1, min_words).alias("words"))
+    beside = stored(beside, "words-beside-passage-ends")
+    hashes = F.aggregate("words", F.array(F.xxhash64("before", "digest")), lambda done, w: F.array_append(
+        done, F.xxhash64(F.element_at(done, -1), w)), lambda done: F.slice(done, 2, min_words))
+    first = beside.select("ident", "at", F.explode(hashes).alias("known")).groupBy("known").agg(
+        F.min(F.struct("ident", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").select("known", "first")
+    mine = beside.join(ends.drop("digest"), ["ident", "at", "before"]).select("ident", "run", "before", "at", F.posexplode(hashes).alias("k", "hash"))
+    shared = mine.join(stored(first, "shared-beginnings"), F.col("hash") == F.col("known")).where(
+        (F.col("ident") != F.col("first.ident")) | (F.col("at") != F.col("first.at")))
+    sides = shared.groupBy("ident", "run").agg(*[f for side, is_side in (("before", F.col("before")), ("after", ~F.col("before"))) for f in (
+        F.max(F.when(is_side, F.col("k") + 1)).alias(f"{side}_more"), F.max_by("first", F.when(is_side, F.col("k"))).alias(f"{side}_source"))])
+    reached = F.col("n_words") + F.coalesce("before_more", F.lit(0)) + F.coalesce("after_more", F.lit(0))
+    return stored(short.join(sides, ["ident", "run"]).where(reached >= min_words), "passages-with-edges")
+
+
 def _edges(short: DataFrame, units: DataFrame) -> DataFrame:
     """(ident, run, more): words by which a passage goes on into the units around it."""
-    first, last = F.col("first_at"), F.col("last_first_at")
+    first, last = F.col("before_source.at"), F.col("after_source.at")
     wanted = short.select("ident", "run", F.explode(F.array(
         F.struct(F.lit("mine").alias("whose"), F.lit(True).alias("before"), F.col("ident").alias("of"), (F.col("from") - 1).alias("n")),
-        F.struct(F.lit("theirs").alias("whose"), F.lit(True).alias("before"), F.col("first_ident").alias("of"), (first - 1).alias("n")),
+        F.struct(F.lit("theirs").alias("whose"), F.lit(True).alias("before"), F.col("before_source.ident").alias("of"), (first - 1).alias("n")),
         F.struct(F.lit("mine").alias("whose"), F.lit(False).alias("before"), F.col("ident").alias("of"), (F.col("to") + 1).alias("n")),
-        F.struct(F.lit("theirs").alias("whose"), F.lit(False).alias("before"), F.col("last_first_ident").alias("of"), (last + 1).alias("n")),
+        F.struct(F.lit("theirs").alias("whose"), F.lit(False).alias("before"), F.col("after_source.ident").alias("of"), (last + 1).alias("n")),
     )).alias("w")).select(F.col("ident").alias("in"), "run", "w.*")
     wanted = stored(wanted, "neighbours-to-compare")
     found = wanted.join(units.select("ident", "at", "body"), (F.col("of") == F.col("ident")) & (F.col("n") == F.col("at")))
@@ -93,20 +124,20 @@ def find_repeats(docs: DataFrame, ident: str = "doc_id", text: str = "text", min
     units = stored(units.where(F.col("ident").isNotNull()), "sentences")
     # Combined where it is read, so a sentence that a third of all documents share is one row a task.
     firsts = units.groupBy(F.col("digest").alias("known")).agg(F.min(F.struct("ident", "at", "start")).alias("first"), F.count("*").alias("n"))
-    firsts = firsts.where("n > 1").select("known", *[F.col(f"first.{c}").alias(f"first_{c}") for c in ("ident", "at", "start")])
+    firsts = firsts.where("n > 1").select("known", *[F.col(f"first.{c}").alias(f"first_{c}") for c in ("ident", "start")])
     firsts = stored(firsts, "repeated-sentences")
     again = units.drop("body").join(firsts, F.col("digest") == F.col("known")).where(
         (F.col("ident") != F.col("first_ident")) | (F.col("start") != F.col("first_start")))
     # Dealt by document once, for dropping repeated rows as well as for the order of the sentences.
-    again = again.drop("digest", "known").repartition("ident").dropDuplicates(["ident", "at", "start"])
+    again = again.drop("known").repartition("ident").dropDuplicates(["ident", "at", "start"])
     order = Window.partitionBy("ident").orderBy("at", "start")
     passages = again.withColumn("run", F.col("at") - F.row_number().over(order)).groupBy("ident", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
         F.min("at").alias("from"), F.max("at").alias("to"), F.min_by("before", "at").alias("before"), F.max_by("after", "at").alias("after"),
-        *[F.min_by(c, "at").alias(c) for c in ("first_ident", "first_start", "first_at")],
-        *[F.max_by(c, "at").alias(f"last_{c}") for c in ("first_ident", "first_at")])
+        *[F.min_by(c, "at").alias(c) for c in ("first_ident", "first_start")],
+        F.min_by("digest", "at").alias("first_digest"), F.max_by("digest", "at").alias("last_digest"))
     passages = stored(passages.where(F.col("before") + F.col("n_words") + F.col("after") >= min_words), "passages")
-    edges = stored(_edges(passages.where(F.col("n_words") < min_words), units), "passage-edges")
+    edges = stored(_edges(_sources(passages.where(F.col("n_words") < min_words), units, min_words), units), "passage-edges")
     whole = passages.join(edges, ["ident", "run"], "left").withColumn("n_words", F.col("n_words") + F.coalesce("more", F.lit(0)))
     return whole.where(F.col("n_words") >= min_words).select(
         F.col("ident").alias(ident), "start", "end", "n_words", F.col("first_ident").alias(f"first_{ident}"), "first_start")

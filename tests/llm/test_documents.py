@@ -174,6 +174,16 @@ def test_repeated_passage_inside_a_line(spark):
     assert got == [(2, start, start + len(only), 54, 1, text.index(only))]
 
 
+def test_repeated_passage_with_a_common_sentence_at_its_edge(spark):
+    ws = words(60, 83)
+    common = "So it goes."
+    text = f"{' '.join(ws[:30])}. {common} {' '.join(ws[30:])}."
+    copy = f"new start {' '.join(ws[3:30])}. {common} {' '.join(ws[30:57])} new end."
+    table = spark.createDataFrame([(1, f"Unrelated words. {common} Others follow."), (2, text), (3, copy)], "doc_id long, text string")
+    start = copy.index(common)
+    assert [tuple(r) for r in find_repeats(table).collect()] == [(3, start, start + len(common), 57, 1, 17)]
+
+
 def _components(texts):
     sets = {}
     for ident, text in texts:
