@@ -40,24 +40,26 @@ def _any_spelling(text: Column) -> tuple[Column, Column]:
     return wall, offset
 
 
+def _offset(zone: Column) -> Column:
+    """An offset such as +02:00 as an interval; none for an empty one and for Z."""
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    minutes = sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.when(zone.isin("", "Z"), F.lit(0)).otherwise(minutes))
+
+
+def _parse_other(text: Column) -> Column:
+    wall, zone = _any_spelling(text)
+    return wall.try_cast("timestamp_ntz") - _offset(zone)
+
+
 def parse_iso_utc(text: Column | str) -> Column:
     """ISO 8601 text to a UTC ``TIMESTAMP_NTZ``; null when absent or invalid."""
     text = F.col(text) if isinstance(text, str) else text
-    usual = text.rlike(ISO_8601_PATTERN)
-    ok = usual | text.rlike(ISO_8601_ANY)
-    other_wall, other_zone = _any_spelling(text)
-    local = F.concat_ws(
-        " ",
-        F.regexp_extract(text, ISO_8601_PATTERN, 1),
-        F.regexp_extract(text, ISO_8601_PATTERN, 2),
-    )
-    wall = F.when(usual, local).when(ok, other_wall).try_cast("timestamp_ntz")
-    zone = F.when(usual, F.regexp_extract(text, ISO_8601_PATTERN, 3)).otherwise(other_zone)
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_min = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
-        sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
-    )
-    return F.when(ok, wall - F.make_dt_interval(F.lit(0), F.lit(0), offset_min))
+    end = F.right(text, F.lit(6))
+    # The usual spelling is what Spark reads itself; only its offset is left to subtract.
+    ahead = end.startswith("+") | end.startswith("-")
+    usual = text.try_cast("timestamp_ntz") - _offset(F.when(ahead, end).otherwise("Z"))
+    return F.when(text.rlike(ISO_8601_PATTERN), usual).when(text.rlike(ISO_8601_ANY), _parse_other(text))
 
 
 def parse_run_time(text: Column | str, formats: Sequence[str] = ()) -> Column:
