@@ -19,6 +19,7 @@ from quietfeed.operators.history import (
     min_run_filter as _min_run_filter,
 )
 from quietfeed.operators.normalize import normalize_runs as _normalize
+from quietfeed.operators.summaries import find_alerts
 from quietfeed.plans.snapshots import STAGE_NAMES, stage_manifest, write_detector_stages
 from quietfeed.plans.sql_common import detector_ctes, with_runs
 from quietfeed.session import ensure_utc, scratch_path
@@ -148,7 +149,7 @@ QUALIFYING_RUNS_SQL = with_runs("SELECT * FROM qualifying", detector_ctes())
 
 def candidates(spark: SparkSession, folder: str, rules: SilenceRules = DEFAULT_RULES) -> DataFrame:
     """One row per silent territory: the run where its silence began."""
-    return stages(spark, folder, rules).candidates
+    return find_alerts(load_runs(spark, folder), rules)
 
 
 CANDIDATES_SQL = with_runs("SELECT * FROM candidates", detector_ctes())
@@ -162,7 +163,7 @@ STAGE_SNAPSHOTS_SQL = with_runs(
 
 def website_silence_detection(spark: SparkSession, folder: str) -> DataFrame:
     """The detector keyed by website instead of territory."""
-    return detect_silences(load_runs(spark, folder), SilenceRules(key="website")).candidates
+    return find_alerts(load_runs(spark, folder), SilenceRules(key="website"))
 
 
 WEBSITE_SILENCE_DETECTION_SQL = with_runs("SELECT * FROM candidates", detector_ctes(key="website"))

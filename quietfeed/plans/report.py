@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quietfeed.functions.codes import territory_code
 from quietfeed.operators import report as R
 from quietfeed.operators.history import latest_per_key
-from quietfeed.plans.detection import load_runs, stages
+from quietfeed.plans.detection import candidates, load_runs
 from quietfeed.plans.sql_common import detector_ctes, with_runs
 from quietfeed.session import scratch_path
 from quietfeed.sources.dimensions import read_departments_json, write_departments_json
@@ -55,7 +55,7 @@ DEPARTMENTS_JSON_SCAN_SQL = "SELECT dept_code, dept_name FROM departments"
 
 def unmatched_alert_territories(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts the report drops because their code has no territory name."""
-    alerts = stages(spark, folder).candidates
+    alerts = candidates(spark, folder)
     territories = read_table(spark, folder, "territories")
     coded = alerts.select("territory_uid", "id", F.substring("territory_uid", 7, 1 << 30).alias("code_commune"))
     return coded.join(territories.select("code_commune"), "code_commune", "left_anti").select(
@@ -90,7 +90,7 @@ TERRITORY_CODE_CONFLICTS_SQL = """SELECT code_commune, count(*) AS rows, count(D
 
 def silence_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """Current silence alerts per department, with the earliest start of silence."""
-    alerts = R.with_department(stages(spark, folder).candidates, read_table(spark, folder, "departments"))
+    alerts = R.with_department(candidates(spark, folder), read_table(spark, folder, "departments"))
     return alerts.groupBy("dept_code").agg(
         F.max("dept_name").alias("dept_name"),
         F.count(F.lit(1)).alias("silent_territories"),
@@ -131,7 +131,7 @@ LEFT JOIN departments d ON (CASE WHEN substr(l.territory_uid, 1, 6) <> 'FREPCI'
 def alert_report(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """The reviewer's alert table: alerts with names, department and report date."""
     return R.alert_report(
-        stages(spark, folder).candidates,
+        candidates(spark, folder),
         read_table(spark, folder, "territories"),
         read_table(spark, folder, "departments"),
         as_of=as_of,

@@ -1,70 +1,179 @@
 """A silence-alert table kept current while run records stream in.
 
-Each micro-batch appends its normalised rows to a run history stored by
-territory bucket, then re-runs the detector only for the territories the batch
-touched (reading only their buckets) and publishes a new version of the alert
-table: the previous version without those territories plus their fresh alerts.
-Late records need no special handling, since a touched territory is always
-recomputed from its whole history.  Every write of batch N goes to folders
-named after N with overwrite, so replaying a batch after a failure is harmless,
-and the alert table of the last committed batch is the current one.
+Every source has its own state between batches: its runs by day, and for each day a few numbers
+that tell whether a silence can start there.  A batch updates the sources it touches, however late
+their runs arrive, and reads nothing of any other.  Their new alerts replace the old ones in the next
+version of the alert table.  Each batch writes its own version, so a batch that is replayed after
+a failure replaces its own output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+from typing import Any
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from quietfeed.operators.history import DEFAULT_RULES, SilenceRules, detect_silences
+from quietfeed.functions.time import DAY_US
+from quietfeed.operators.history import DEFAULT_RULES, SilenceRules
 from quietfeed.operators.normalize import normalize_runs
+from quietfeed.session import ship_code
 from quietfeed.sources.schemas import RUN_COLUMNS, STOPPED_COLUMNS
 from quietfeed.streaming import store
 
-HISTORY_BUCKETS = 64
-
-
-def _bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def detect_batch(batch: DataFrame, batch_id: int, state: str, rules: SilenceRules = DEFAULT_RULES,
-                 buckets: int = HISTORY_BUCKETS) -> None:
-    """Fold one micro-batch of raw run records into the state and publish
-    ``state/alerts/version=N``."""
-    spark = batch.sparkSession
-    key = rules.key
-    runs = normalize_runs(batch).withColumn("bucket", _bucket(key, buckets))
-    runs.write.mode("overwrite").partitionBy("bucket").parquet(f"{state}/history/batch={batch_id}")
-    # The schema is stated, since a first batch without rows leaves no file to take it from.
-    history = spark.read.schema(runs.schema.add("batch", "long")).parquet(f"{state}/history")
-    mine = history.where(F.col("batch") == batch_id)
-    touched_buckets = [r["bucket"] for r in mine.select("bucket").distinct().collect()]
-    touched = mine.where(F.col(key).isNotNull()).select(key).distinct()
-    # Only this batch's buckets are read back, and only batches up to this one:
-    # a replay must not see rows of batches that have not happened yet.
-    relevant = history.where(F.col("bucket").isin(touched_buckets) & (F.col("batch") <= batch_id))
-    fresh = detect_silences(relevant.join(touched, key, "left_semi").select(*RUN_COLUMNS), rules).candidates
-    previous = f"{state}/alerts/version={batch_id - 1}"
-    if batch_id > 0 and store.exists(spark, previous):
-        kept = spark.read.parquet(previous).join(touched, key, "left_anti")
-        alerts = kept.select(*STOPPED_COLUMNS).unionByName(fresh.select(*STOPPED_COLUMNS))
-    else:
-        alerts = fresh.select(*STOPPED_COLUMNS)
+EPOCH = datetime(1970, 1, 1)
+TIME, IDENT, COUNT = (RUN_COLUMNS.index(c) for c in ("updated_at", "id", "item_scraped_count"))
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+#: A run's columns in order, its time in microseconds.
+Run = tuple[Any, ...]
+
+
+def _newest_first(run: Run) -> tuple:
+    return -run[TIME], run[IDENT] is None, run[IDENT] or 0, run[COUNT] is None, run[COUNT] or 0
+
+
+def _distance(run: Run) -> tuple:
+    """Greatest for the run furthest back, then for the lowest id."""
+    return -run[TIME], run[IDENT] is not None, -(run[IDENT] or 0), [(v is not None, v) for v in run]
+
+
+def _counted(runs: Counter[Run]) -> Iterator[tuple[Run, int, int]]:
+    """(run, copies, sum of the newer runs' counts) of the runs with a count, newest first."""
+    total = 0
+    for run in sorted(runs, key=_newest_first):
+        if run[COUNT] is not None:
+            yield run, runs[run], total
+            total += run[COUNT] * runs[run]
+
+
+def day_summary(runs: Counter[Run]) -> tuple:
+    """(total, lowest and highest running sum, time, id and count of the latest run) of a day."""
+    sums = [newer + run[COUNT] * n for run, copies, newer in _counted(runs) for n in (1, copies)]
+    latest = min(runs, key=_newest_first)
+    return sums[-1] if sums else 0, min(sums, default=None), max(sums, default=None), latest[TIME], latest[IDENT], latest[COUNT]
+
+
+def furthest_at(runs: Counter[Run], wanted: int) -> Run | None:
+    """The run furthest back at which the day's running sum is ``wanted``."""
+    def reached(count: int, copies: int, newer: int) -> bool:
+        return wanted == newer if count == 0 else (wanted - newer) % count == 0 and 1 <= (wanted - newer) // count <= copies
+
+    return max((run for run, copies, newer in _counted(runs) if reached(run[COUNT], copies, newer)), key=_distance, default=None)
+
+
+class SourceHistory(StatefulProcessor):
+    """One source's runs; gives its current alert, or nulls, after each batch that touches it."""
+
+    def __init__(self, rules: SilenceRules):
+        self.rules = rules
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.facts = handle.getValueState("facts", "runs_with_id long, ever_active boolean")
+        self.runs = handle.getMapState("runs", "day long", "runs string")
+        self.days = handle.getMapState("days", "day long", "total long, low long, high long, latest_t long, latest_id long, latest_count long")
+
+    def close(self) -> None:
+        pass
+
+    def _day(self, day: int) -> Counter[Run]:
+        known = json.loads(self.runs.getValue((day,))[0]) if self.runs.containsKey((day,)) else []
+        return Counter({tuple(run): copies for run, copies in known})
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        with_id, active = self.facts.get() if self.facts.exists() else (0, False)
+        new: dict[int, Counter[Run]] = defaultdict(Counter)
+        for row in rows:
+            with_id += row.id is not None
+            active = active or (row.item_scraped_count or 0) > self.rules.active_above
+            # Untimed runs are older than all others, so no silence depends on their counts.
+            if row.updated_at is not None:
+                time = (row.updated_at - EPOCH) // timedelta(microseconds=1)
+                new[time // DAY_US][tuple(time if c == "updated_at" else row[c] for c in RUN_COLUMNS)] += 1
+        self.facts.update((with_id, active))
+        for day, added in new.items():
+            runs = self._day(day) + added
+            self.runs.updateValue((day,), (json.dumps(list(runs.items())),))
+            self.days.updateValue((day,), day_summary(runs))
+        alert = self._alert() if with_id >= self.rules.min_runs and active else {}
+        yield Row(changed=key[0], **{c: alert.get(c) for c in STOPPED_COLUMNS})
+
+    def _alert(self) -> dict[str, Any]:
+        days = sorted(((day[0], *summary) for day, summary in self.days.iterator()), reverse=True)
+        if not days or days[0][6] != 0:
+            return {}
+        latest, newer, possible = days[0][4], 0, []
+        for day, total, low, high, *_ in days:
+            if low is not None and low <= -newer <= high:
+                possible.append((day, -newer))
+            newer += total
+        for day, wanted in reversed(possible):
+            run = furthest_at(self._day(day), wanted)
+            if run and latest - run[TIME] < self.rules.threshold_us:
+                return {}
+            if run:
+                return dict(zip(RUN_COLUMNS, run)) | {
+                    "updated_at": EPOCH + timedelta(microseconds=run[TIME]), "updated_at_last": EPOCH + timedelta(microseconds=latest),
+                    "item_scraped_count_last": 0, "interval_us": latest - run[TIME], "is_stopped": True,
+                    "was_active": run[COUNT] > self.rules.active_above, "sum_scrapped": 0}
+        return {}
+
+
+ALERT = ("updated_at timestamp_ntz, website string, territory_uid string, id long, item_scraped_count long, finish_reason string, status string, "
+         "updated_at_last timestamp_ntz, item_scraped_count_last long, interval_us long, is_stopped boolean, was_active boolean, sum_scrapped long")
+
+
+def publish_alerts(changes: DataFrame, batch_id: int, state: str, rules: SilenceRules = DEFAULT_RULES) -> None:
+    """Write ``state/alerts/version=N``: the version before it, with the alerts of the changed sources replaced."""
+    alerts = changes.where("updated_at is not null").select(*STOPPED_COLUMNS)
+    if batch_id > 0:
+        previous = f"{state}/alerts/version={batch_id - 1}"
+        if not store.exists(changes.sparkSession, f"{previous}/_SUCCESS"):
+            raise FileNotFoundError(f"{previous} is missing, so the alerts of unchanged sources are unknown; start again with a new checkpoint")
+        kept = changes.sparkSession.read.parquet(previous)
+        alerts = alerts.union(kept.join(changes.select(F.col("changed").alias(rules.key)), rules.key, "left_anti").select(*STOPPED_COLUMNS))
     alerts.write.mode("overwrite").parquet(f"{state}/alerts/version={batch_id}")
-    for v in store.list_versions(spark, f"{state}/alerts"):
-        if v < batch_id - 1:
-            store.remove(spark, f"{state}/alerts/version={v}")
 
 
 def start_detection(raw_runs: DataFrame, state: str, checkpoint: str, rules: SilenceRules = DEFAULT_RULES,
                     available_now: bool = True) -> StreamingQuery:
-    """Start keeping ``state/alerts`` current from a stream of raw run records."""
-    writer = raw_runs.writeStream.foreachBatch(lambda df, i: detect_batch(df, i, state, rules)).option(
-        "checkpointLocation", checkpoint
-    )
+    """Start keeping ``state/alerts`` current from a stream of raw run records.
+
+    The sources' histories are kept in the checkpoint folder, in Spark's RocksDB state store.
+    """
+    spark = raw_runs.sparkSession
+    ship_code()
+    written: list[int] = []
+
+    def publish(changes: DataFrame, batch_id: int) -> None:
+        changes.persist()
+        try:
+            publish_alerts(changes, batch_id, state, rules)
+        finally:
+            changes.unpersist()
+        # A replay needs the version before; older ones of this run can go.
+        written.append(batch_id)
+        while written[0] < batch_id - 1:
+            store.remove(spark, f"{state}/alerts/version={written.pop(0)}")
+
+    runs = normalize_runs(raw_runs).where(F.col(rules.key).isNotNull()).withColumn("changed", F.col(rules.key))
+    changes = runs.groupBy("changed").transformWithState(
+        statefulProcessor=SourceHistory(rules), outputStructType=f"changed string, {ALERT}", outputMode="Update", timeMode="None")
+    writer = changes.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    before = spark.conf.get(STORE_KEY)
+    spark.conf.set(STORE_KEY, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STORE_KEY, before)
 
 
 def current_alerts(spark: SparkSession, state: str) -> DataFrame:

@@ -2,6 +2,7 @@
 are made up for the tests."""
 
 import json
+from collections import Counter
 
 import pytest
 
@@ -60,37 +61,73 @@ ARRIVALS = [
 ]
 
 
-def test_detection_stream_matches_batch_and_survives_failure(spark):
+def _land_runs(spark, rows, folder):
+    _raw_rows(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+
+
+def _detect(spark, work):
+    stream = spark.readStream.schema(RAW_RUN).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+    detection.start_detection(stream, f"{work}/state", f"{work}/ck").awaitTermination()
+    return sorted(tuple(r) for r in detection.current_alerts(spark, f"{work}/state").collect())
+
+
+def _batch_alerts(spark, rows):
+    runs = normalize_runs(_raw_rows(spark, rows))
+    return sorted(tuple(r) for r in detect_silences(runs).candidates.select(*STOPPED_COLUMNS).collect())
+
+
+def test_detection_stream_matches_batch_and_survives_failure(spark, monkeypatch):
     work = scratch_path(spark, "t-detect")
     calls = {"n": 0}
+    publish = detection.publish_alerts
 
-    def flaky(df, batch_id):
+    def flaky(changes, batch_id, *rest):
         calls["n"] += 1
         if batch_id == 1 and calls["n"] == 2:
+            publish(changes.limit(0), batch_id, *rest)
             raise RuntimeError("made-up executor loss")
-        detection.detect_batch(df, batch_id, f"{work}/state")
+        publish(changes, batch_id, *rest)
 
+    monkeypatch.setattr(detection, "publish_alerts", flaky)
     for rows in ARRIVALS:
-        _raw_rows(spark, rows).coalesce(1).write.mode("append").parquet(f"{work}/in")
-    stream = spark.readStream.schema(RAW_RUN).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
-    q = stream.writeStream.foreachBatch(flaky).option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start()
+        _land_runs(spark, rows, f"{work}/in")
     with pytest.raises(Exception):
-        q.awaitTermination()
-    q = stream.writeStream.foreachBatch(flaky).option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start()
-    q.awaitTermination()
-    got = sorted(tuple(r) for r in detection.current_alerts(spark, f"{work}/state").collect())
-    everything = normalize_runs(_raw_rows(spark, [r for batch in ARRIVALS for r in batch]))
-    want = sorted(tuple(r) for r in detect_silences(everything).candidates.select(*STOPPED_COLUMNS).collect())
-    assert got == want
-    assert [r.territory_uid for r in detection.current_alerts(spark, f"{work}/state").collect()] == ["FRCOMM02002"]
-
-
-def test_detection_accepts_an_empty_first_batch(spark):
-    state = scratch_path(spark, "t-empty-batch")
-    detection.detect_batch(_raw_rows(spark, ARRIVALS[0]).limit(0), 0, state)
-    assert detection.current_alerts(spark, state).count() == 0
-    detection.detect_batch(_raw_rows(spark, [r for batch in ARRIVALS for r in batch]), 1, state)
-    assert [r.territory_uid for r in detection.current_alerts(spark, state).collect()] == ["FRCOMM02002"]
+        _detect(spark, work)
+    got = _detect(spark, work)
+    assert got == _batch_alerts(spark, [r for batch in ARRIVALS for r in batch])
+    assert [r[2] for r in got] == ["FRCOMM02002"]
+
+
+def test_state_outlives_a_restart_and_missing_alerts_are_noticed(spark):
+    work = scratch_path(spark, "t-restart")
+    _land_runs(spark, ARRIVALS[0], f"{work}/in")
+    assert _detect(spark, work) == []
+    # Late runs before, inside and after the silence, copies, and a correction below zero.
+    late = [(8, "FRCOMM02002", 25, 0), (9, "FRCOMM02002", 7, 0), (9, "FRCOMM02002", 7, 0), (10, "FRCOMM02002", 4, -20), (11, "FRCOMM03003", 1, 0)]
+    _land_runs(spark, late, f"{work}/in")
+    assert _detect(spark, work) == _batch_alerts(spark, ARRIVALS[0] + late) != []
+    _land_runs(spark, ARRIVALS[1], f"{work}/in")
+    stream = spark.readStream.schema(RAW_RUN).parquet(f"{work}/in")
+    with pytest.raises(Exception, match="is missing"):
+        detection.start_detection(stream, f"{work}/elsewhere", f"{work}/ck").awaitTermination()
+
+
+def test_detection_accepts_a_first_batch_without_sources(spark):
+    work = scratch_path(spark, "t-empty-batch")
+    _land_runs(spark, [(1, None, 1, 0)], f"{work}/in")
+    assert _detect(spark, work) == []
+    rows = [r for batch in ARRIVALS for r in batch]
+    _land_runs(spark, rows, f"{work}/in")
+    assert [r[2] for r in _detect(spark, work)] == ["FRCOMM02002"]
+
+
+def test_a_day_with_copies_and_corrections():
+    # (microseconds, website, source, id, count, finish reason, status), made up; newest first the sums are 0, 0, 4, 8, 7, 6, 0.
+    runs = Counter({(90, "w", "t", 1, 0, "f", "s"): 1, (80, "w", "t", 2, None, "f", "s"): 1, (70, "w", "t", 3, 0, "f", "s"): 2,
+                    (60, "w", "t", 4, 4, "f", "s"): 2, (50, "w", "t", 5, -1, "f", "s"): 2, (40, "w", "t", 6, -6, "f", "s"): 1})
+    assert detection.day_summary(runs) == (0, 0, 8, 90, 1, 0)
+    found = {wanted: detection.furthest_at(runs, wanted) for wanted in (0, 4, 5, 6, 7, 8)}
+    assert {wanted: run and run[3] for wanted, run in found.items()} == {0: 6, 4: 4, 5: None, 6: 5, 7: 5, 8: 4}
 
 
 def test_ingest_from_a_real_folder(spark):
