@@ -1,13 +1,16 @@
 """Workbook decoding on hand-written XML, and export round trips."""
 
 import io
+import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from quietfeed.operators.workbooks import formula_audit, lookup_cells, resolve_values, sheet_records
 from quietfeed.plans.workbooks import export_review_workbooks
 from quietfeed.session import scratch_path
+from quietfeed.sources.folders import WorkbookFolder, read_folder
 from quietfeed.sources.workbooks import cells_of, decode_workbooks, errors_of, sheets_of, read_workbook_folder
 from quietfeed.sources.xlsx import MAIN_NS, REL_NS, package_parts
 
@@ -75,6 +78,20 @@ def test_decode_cells(spark):
     assert [r.path for r in errors_of(decoded).collect()] == ["bad.xlsx"]
 
 
+def test_folder_of_workbooks(spark, tmp_path):
+    for name, content in [(r.path, bytes(r.content)) for r in _files(spark).collect()]:
+        (tmp_path / f"_{name}").write_bytes(content)
+    (tmp_path / "notes.txt").write_text("no workbook")
+    want = sorted(("_" + r[0], *r[1:]) for r in map(tuple, cells_of(decode_workbooks(_files(spark))).collect()))
+    # With the lower limit both workbooks count as large and are read sheet by sheet.
+    for limit, tasks in ((1 << 20, 1), (1000, 5)):
+        cells = read_folder(spark, WorkbookFolder, str(tmp_path), limit)
+        assert cells.rdd.getNumPartitions() == tasks
+        assert sorted(map(str, cells.where("error is null").drop("error").collect())) == sorted(
+            map(str, spark.createDataFrame(want, cells.drop("error").schema).collect()))
+        assert [r.path for r in cells.where("error is not null").collect()] == ["_bad.xlsx"]
+
+
 def test_resolution_lookup_audit_records(spark):
     decoded = decode_workbooks(_files(spark)).cache()
     cells = cells_of(decoded)
@@ -184,6 +201,18 @@ def test_export_of_odd_ids_and_texts(spark):
     assert sorted(r.literal for r in cells.where("row = 2 and col = 3").collect()) == ["", odd, "x", "y"]
 
 
+def test_failed_export_leaves_no_workbook(spark, monkeypatch):
+    def broken(sheets):
+        raise OSError("made-up full disk")
+
+    stage = spark.createDataFrame([("FRCOMM01001", 1), ("FRCOMM02001", 2)], "territory_uid string, id long")
+    out = scratch_path(spark, "export-failed")
+    monkeypatch.setattr("quietfeed.sources.xlsx.package_parts", broken)
+    with pytest.raises(Exception, match="made-up full disk"):
+        export_review_workbooks({"first": stage, "second": stage}, out)
+    assert os.listdir(out.removeprefix("file:")) == []
+
+
 def test_export_keeps_rows_when_files_are_cut(spark):
     stage = spark.range(20).selectExpr("'FRCOMM01001' as territory_uid", "id")
     spark.conf.set("spark.sql.files.maxRecordsPerFile", 3)
