@@ -6,9 +6,9 @@ job.  ``ordered_scan`` computes the same running aggregates in three bounded
 pieces, the classic parallel prefix scan:
 
 1. Exact copies (rows equal in every column) are collapsed into one row with a
-   weight, with map-side combining, so a group of repeats never reaches a task
+   weight before any window runs, so no window reads a group of repeats
    row by row.
-2. Rows are split into ordered buckets (for run histories, one hour of run time).
+2. Rows are split into ordered buckets (for run histories, one week of run time).
    A window computes the running aggregate inside each ``(key, bucket)``, and a
    ``groupBy(key, bucket)`` gives each bucket's total.
 3. A window over the small bucket table (at most one row per bucket and key)
