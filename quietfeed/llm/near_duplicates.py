@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quietfeed.llm.components import connected
 from quietfeed.llm.storage import stored
 from quietfeed.llm.token_hash import joined_hashes, mixed, text_blocks, word_hashes
 from quietfeed.session import ship_code
@@ -259,20 +260,24 @@ def _groups(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return kept.join(classes.select(F.col("set_key").alias("k2"), "doc"), F.col("set_key") == F.col("k2")).select("signature", "doc")
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """(doc, component) for the documents of (a, b) links: the smallest document each can reach."""
-    ends = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "link-ends")
-    labels = stored(ends.groupBy(F.col("a").alias("doc")).agg(F.least(F.min("a"), F.min("b")).alias("component")), "components")
-    while True:
-        near = ends.join(labels, F.col("b") == F.col("doc")).groupBy(F.col("a").alias("at")).agg(F.min("component").alias("near"))
-        lower = labels.join(near, F.col("doc") == F.col("at")).select("doc", F.col("component").alias("old"), F.least("component", "near").alias("component"))
-        lower = stored(lower, "components")
-        # What the component's own first document has reached by now holds for its members too.
-        ahead = lower.select(F.col("doc").alias("first"), F.col("component").alias("further"))
-        labels = stored(lower.join(ahead, F.col("component") == F.col("first")).select("doc", "old", F.least("component", "further").alias("component")), "components")
-        if labels.where("component != old").isEmpty():
-            return labels.select("doc", "component")
-        labels = labels.select("doc", "component")
+def _components(links: DataFrame) -> DataFrame:
+    """(doc, component) for the documents of (a, b) links."""
+    return stored(connected(links).withColumnRenamed("node", "doc"), "components")
+
+
+def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The (a, b) pairs that links don't connect yet."""
+    for end in "ab":
+        known = components.select(F.col("doc").alias(end), F.col("component").alias(f"component_{end}"))
+        pairs = pairs.join(known, end, "left").withColumn(f"component_{end}", F.coalesce(f"component_{end}", end))
+    return pairs.where("component_a != component_b").select("a", "b")
+
+
+def _of_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sets of the documents in (a, b) pairs."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct(), "documents-in-pairs")
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
+    return sets.join(wanted, F.col("doc") == F.col("wanted"), "left_semi")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -291,6 +296,8 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         if "sketch" in columns:
             pairs = pairs.where(9 * distance("sketch_a", "sketch_b") <= F.col("size_a") + F.col("size_b"))
             pairs = stored(pairs.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes")), "candidate-pairs")
+            # Shingles are most of the data, so only those to compare are moved.
+            sets = _of_pairs(sets, pairs)
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return pairs.select("a", "b", "sizes", common.alias("common")).where(
         DENOMINATOR * F.col("common") >= NUMERATOR * (F.col("sizes") - F.col("common"))).select("a", "b")
@@ -299,18 +306,22 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _link(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """(doc, component) of the similarity graph over all pairs that share a signature.
 
-    First every member of a group is compared with the group's first one, which connects copies
-    at the cost of one comparison each.  Then only members of different components are left to
-    compare: each with its nearest one by sketch, as long as that connects any, and at last all
+    First every document is compared with the first of the group whose signature it shares most
+    often, which connects copies at the cost of one comparison each, then with the first of every
+    other group, unless links connect them by then.  Only members of different components are left
+    to compare: each with its nearest one by sketch, as long as that connects any, and at last all
     that the sketches allow.
     """
     firsts = groups.groupBy(F.col("signature").alias("at")).agg(F.min("doc").alias("a"))
-    pairs = groups.join(firsts, F.col("signature") == F.col("at")).where("doc != a").select("a", F.col("doc").alias("b")).distinct()
-    links = stored(_similar(pairs, sets), "similar-pairs")
+    pairs = groups.join(firsts, F.col("signature") == F.col("at")).where("doc != a").groupBy("a", F.col("doc").alias("b")).count()
+    pairs = stored(pairs, "pairs-with-firsts")
+    likely = pairs.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
+    links = stored(_similar(likely, sets), "similar-pairs")
+    links = links.union(stored(_similar(_apart(pairs, _components(links)), sets), "similar-pairs"))
     sketches = sets.select(F.col("doc").alias("member"), "size", "sketch")
     every = False
     while True:
-        components = connected(links)
+        components = _components(links)
         if every:
             return components
         labelled = groups.join(components.withColumnRenamed("doc", "labelled"), F.col("doc") == F.col("labelled"), "left").select(
@@ -352,7 +363,11 @@ def near_duplicates(docs: DataFrame, ident: str = "doc_id", text: str = "text")
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
     sets = texts.join(wanted, F.col("doc") == F.col("wanted"), "left_semi").mapInArrow(
         _sets, "doc long, size long, sketch binary, shingles array<long>")
-    components = _link(groups, stored(sets.dropDuplicates(["doc"]), "shingle-sets"))
+    if not profiles.where("doc is not null").groupBy("doc").count().where("count > 1").isEmpty():
+        sets = sets.dropDuplicates(["doc"])
+    components = _link(groups, stored(sets, "shingle-sets"))
+    smallest = components.groupBy("component").agg(F.min("doc").alias("smallest"))
+    components = components.join(smallest, "component").select("doc", F.col("smallest").alias("component"))
     named = classes.select(F.col("set_key").alias("k"), F.col("doc").alias("first"))
     named = named.join(components, F.col("first") == F.col("doc"), "left").select("k", F.coalesce("component", "first").alias("first"))
     named = stored(named, "set-components")
