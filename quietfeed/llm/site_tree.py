@@ -2,7 +2,8 @@
 
 Pages of one host are laid over each other: the elements on the way to a block of text form a
 branch, and a branch counts over all pages that have it.  Where its text and layout hardly vary
-from page to page it carries no content of its own and is cut from every page, also inside articles.
+from page to page it carries no content of its own and is cut from every page.  Inside articles only
+containers are cut, judged by all they hold, so that a heading which many articles share stays.
 Pages with equal main text count once, since an article that many pages repeat is still an article.
 """
 
@@ -34,6 +35,9 @@ MARKED = frozenset("ad ads advert adverts advertisement advertising banner bread
 #: Elements inside a line of text; all others end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
+#: Elements of running text, which are never cut from an article on their own.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 hgroup header p blockquote pre ul ol li dl dt dd table caption thead tbody tfoot tr td th figure figcaption "
+                  "address details summary".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in ("script", "style", "textarea", "title", "noscript", "iframe", "template")}
 #: Elements that an opening tag of the same group ends.
@@ -121,7 +125,7 @@ def _placed_blocks(html: str, outer: dict[int, int]) -> Iterator[tuple[Place, st
             home, in_article = (at, marked), name == "article"
         elif name not in ("html", "body") and not MARKED.isdisjoint(re.split(r"[^a-z]+", marks)):
             outer[at], marked = marked, at
-        stack.append((name, Place(f"{branch}/{name}.{marks}" if len(branch) < 2000 else branch, home, in_article, aside, marked)))
+        stack.append((name, Place(f"{branch}\0{name}.{marks}" if len(branch) < 2000 else branch, home, in_article, aside, marked)))
     parts.append(html[at:])
     yield from block()
 
@@ -130,11 +134,21 @@ def _number(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
-def _main_blocks(found: list[tuple[str, bool, bool, str]]) -> list[tuple[str, str]]:
-    """(branch, text) of the blocks that are not set aside: those in the article, or all where there is none."""
+def _main_blocks(found: list[tuple[str, bool, bool, str]]) -> list[tuple[str, bool, str]]:
+    """(branch, in the article, text) of the blocks that are not set aside: those in the article, or all where there is none."""
     kept = [(branch, article, text) for branch, article, aside, text in found if not aside]
     marked = any(article for _, article, _ in kept)
-    return [(branch, text) for branch, article, text in kept if article or not marked]
+    return [block for block in kept if block[1] or not marked]
+
+
+def _judged(branch: str, article: bool) -> list[str]:
+    """The branches that take a block with them when they are cut: its own, or inside an article the containers around it."""
+    if not article:
+        return [branch]
+    steps = branch.split("\0")
+    names = [step.split(".", 1)[0] for step in steps]
+    home = max((k for k, name in enumerate(names) if name in ("article", "main")), default=0)
+    return ["\0".join(steps[: k + 1]) for k in range(home + 1, len(steps)) if names[k] not in PROSE]
 
 
 def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,9 +158,10 @@ def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             texts = defaultdict(list)
             found = blocks(html or "")
-            for branch, _, _, text in found:
-                texts[branch].append(text)
-            page = _number(" ".join(text for _, text in _main_blocks(found)))
+            for branch, article, _, text in found:
+                for judged in _judged(branch, article):
+                    texts[judged].append(text)
+            page = _number(" ".join(text for *_, text in _main_blocks(found)))
             rows += [(host, page, _number(branch), _number("\n".join(t)), min(len(t), 8)) for branch, t in texts.items()]
         columns = list(zip(*rows)) or [()] * 5
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), *[pa.int64()] * 4))],
@@ -179,7 +194,8 @@ def main_text(html: str | None, common: frozenset[int] = frozenset()) -> str:
 
     Where the page marks an article, only that counts.
     """
-    return " ".join(text for branch, text in _main_blocks(blocks(html or "")) if not common or _number(branch) not in common)
+    return " ".join(text for branch, article, text in _main_blocks(blocks(html or ""))
+                    if not common or common.isdisjoint(map(_number, _judged(branch, article))))
 
 
 def extract_pages(pages: DataFrame, ident: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
