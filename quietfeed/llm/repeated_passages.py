@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -14,7 +14,8 @@ from quietfeed.llm.storage import stored
 from quietfeed.session import ship_code
 from quietfeed.sources.tables import read_table
 
-UNITS = ("ident {ident}, at int, start int, end int, words int, before int, after int, digest long, body string")
+UNITS = "ident {ident}, at int, start int, end int, words int, before int, after int, digest long"
+BESIDE = "ident {ident}, at int, before boolean, digest long, need int, words array<string>"
 #: A unit ends at a line feed, or at a full stop, exclamation or question mark before white space.
 UNIT_END = re.compile(r"\n|[.!?]\s")
 
@@ -26,9 +27,15 @@ def _units_of(text: str) -> list[tuple[int, int, list[str]]]:
     return [(start, end, words) for start, end in places if (words := text[start:end].lower().split())]
 
 
+def _digest(words: list[str]) -> int:
+    """A 64-bit hash of a sentence's words."""
+    body = " ".join(words).encode("utf-8", "surrogatepass")
+    return int.from_bytes(blake2b(body, digest_size=8).digest(), "little", signed=True)
+
+
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per unit: its number, place, words, those of its neighbours, a digest and its normalised text."""
-    kinds = (*[pa.int32()] * 6, pa.int64(), pa.string())
+    """One row per unit: its number, place, number of words, those of its neighbours, and a digest."""
+    kinds = (*[pa.int32()] * 6, pa.int64())
     for batch in batches:
         for first in range(0, batch.num_rows, 64):
             part = batch.slice(first, 64)
@@ -37,72 +44,78 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 units = _units_of(text or "")
                 counts = [0, *(len(words) for _, _, words in units), 0]
                 for at, (start, end, words) in enumerate(units):
-                    body = " ".join(words)
-                    digest = int.from_bytes(blake2b(body.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
-                    rows.append((at, start, end, *(counts[at + k] for k in (1, 0, 2)), digest, body))
+                    rows.append((at, start, end, *(counts[at + k] for k in (1, 0, 2)), _digest(words)))
                     source.append(n)
             columns = list(zip(*rows)) or [()] * len(kinds)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array(source, pa.int32())), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
-                ["ident", "at", "start", "end", "words", "before", "after", "digest", "body"])
-
-
-def _shared_edge(mine: Column, theirs: Column, last: bool) -> Column:
-    """Number of equal words at the end (``last``) or the start of two texts; none where one is missing."""
-    a, b = F.split(mine, " "), F.split(theirs, " ")
-    if last:
-        a, b = F.reverse(a), F.reverse(b)
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True)
-    return F.when(differs > 0, differs - 1).when(differs == 0, F.size(a)).otherwise(0)
-
-
-def _sources(short: DataFrame, units: DataFrame, min_words: int) -> DataFrame:
-    """The passages that reach ``min_words`` with the words around them, and for either side the place that shares most.
-
-    All earlier places of a passage's outermost sentences count, not only the first: a short
+                ["ident", "at", "start", "end", "words", "before", "after", "digest"])
+
+
+def _words_beside(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that reads the first ``min_words`` words next to each wanted place, going away from it."""
+    kinds = (pa.int32(), pa.bool_(), pa.int64(), pa.int32(), pa.list_(pa.string()))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 64):
+                part = batch.slice(first, 64)
+                rows, source = [], []
+                for n, (text, places) in enumerate(zip(part.column(1).to_pylist(), part.column(2).to_pylist())):
+                    units = _units_of(text or "")
+                    for place in places:
+                        at, before = place["at"], place["before"]
+                        beside = at - 1 if before else at + 1
+                        # Where rows share an id, a place may be another row's.
+                        if max(at, beside) < len(units) and beside >= 0 and _digest(units[at][2]) == place["digest"]:
+                            words = units[beside][2]
+                            words = words[:-min_words - 1:-1] if before else words[:min_words]
+                            rows.append((at, before, place["digest"], place["need"], words))
+                            source.append(n)
+                columns = list(zip(*rows)) or [()] * len(kinds)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(source, pa.int32())), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
+                    ["ident", "at", "before", "digest", "need", "words"])
+
+    return read
+
+
+def _edges(short: DataFrame, units: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """(ident, run, more): words by which a passage goes on into the sentences around it, as at some earlier place.
+
+    All other places of a passage's outermost sentences count, not only the first: a short
     sentence may first stand in an unrelated text.  Hashes of the first 1, 2, ... words that
     follow a sentence (before it: of the last) find the longest match without comparing pairs.
+
+    A side has to add what the other cannot supply (``need``), or the passage stays too short.
+    Places with fewer words beside them, and hashes of fewer words, can't change the result.
     """
-    ends = stored(short.select("ident", "run", F.explode(F.array(
-        F.struct(F.lit(True).alias("before"), F.col("from").alias("at"), F.col("first_digest").alias("digest")),
-        F.struct(F.lit(False).alias("before"), F.col("to").alias("at"), F.col("last_digest").alias("digest")))).alias("e")).select(
-            "ident", "run", "e.*"), "passage-ends")
-    places = units.select("ident", "at", "digest").join(ends.select("before", "digest").distinct(), "digest")
-    places = stored(places.withColumn("next", F.col("at") + F.when(F.col("before"), -1).otherwise(1)), "places-of-passage-ends")
-    words = F.split("body", " ")
-    beside = units.select(F.col("ident").alias("of"), F.col("at").alias("n"), "body")
-    beside = places.join(beside, (F.col("ident") == F.col("of")) & (F.col("next") == F.col("n"))).select(
-        "before", "digest", "ident", "at", F.slice(F.when(F.col("before"), F.reverse(words)).otherwise(words), 1, min_words).alias("words"))
-    beside = stored(beside, "words-beside-passage-ends")
+    def end(before: bool, at: str, digest: str, other: str) -> Column:
+        need = F.greatest(F.lit(1), F.lit(min_words) - F.col("n_words") - F.col(other)).cast("int")
+        return F.struct(F.lit(before).alias("before"), F.col(at).alias("at"), F.col(digest).alias("digest"), need.alias("need"))
+
+    ends = short.select("ident", "run", F.explode(F.array(
+        end(True, "from", "first_digest", "after"), end(False, "to", "last_digest", "before"))).alias("e")).select("ident", "run", "e.*")
+    ends = stored(ends, "passage-ends")
+    wanted = stored(ends.groupBy("before", "digest").agg(F.min("need").alias("need")), "sentences-at-passage-ends")
+    places = units.select("ident", "at", "digest", F.col("before").alias("n_before"), F.col("after").alias("n_after")).join(wanted, "digest")
+    places = places.where(F.when(F.col("before"), F.col("n_before")).otherwise(F.col("n_after")) >= F.col("need"))
+    places = places.groupBy(F.col("ident").alias("of")).agg(F.collect_set(F.struct("at", "before", "digest", "need")).alias("places"))
+    kind = units.schema["ident"].dataType.simpleString()
+    beside = texts.join(stored(places, "places-of-passage-ends"), F.col("ident") == F.col("of")).select("ident", "text", "places")
+    beside = stored(beside.mapInArrow(_words_beside(min_words), BESIDE.format(ident=kind)), "words-beside-passage-ends")
     hashes = F.aggregate("words", F.array(F.xxhash64("before", "digest")), lambda done, w: F.array_append(
-        done, F.xxhash64(F.element_at(done, -1), w)), lambda done: F.slice(done, 2, min_words))
-    first = beside.select("ident", "at", F.explode(hashes).alias("known")).groupBy("known").agg(
+        done, F.xxhash64(F.element_at(done, -1), w)))
+    # The seed stands at the front, so the hash of k words is at index k.
+    enough = F.slice(hashes, F.col("need") + 1, min_words)
+    first = beside.select("ident", "at", F.explode(enough).alias("known")).groupBy("known").agg(
         F.min(F.struct("ident", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").select("known", "first")
-    mine = beside.join(ends.drop("digest"), ["ident", "at", "before"]).select("ident", "run", "before", "at", F.posexplode(hashes).alias("k", "hash"))
+    mine = beside.drop("need", "digest").join(ends, ["ident", "at", "before"]).select(
+        "ident", "run", "before", "at", "need", F.posexplode(enough).alias("k", "hash"))
     shared = mine.join(stored(first, "shared-beginnings"), F.col("hash") == F.col("known")).where(
         (F.col("ident") != F.col("first.ident")) | (F.col("at") != F.col("first.at")))
-    sides = shared.groupBy("ident", "run").agg(*[f for side, is_side in (("before", F.col("before")), ("after", ~F.col("before"))) for f in (
-        F.max(F.when(is_side, F.col("k") + 1)).alias(f"{side}_more"), F.max_by("first", F.when(is_side, F.col("k"))).alias(f"{side}_source"))])
-    reached = F.col("n_words") + F.coalesce("before_more", F.lit(0)) + F.coalesce("after_more", F.lit(0))
-    return stored(short.join(sides, ["ident", "run"]).where(reached >= min_words), "passages-with-edges")
-
-
-def _edges(short: DataFrame, units: DataFrame) -> DataFrame:
-    """(ident, run, more): words by which a passage goes on into the units around it."""
-    first, last = F.col("before_source.at"), F.col("after_source.at")
-    wanted = short.select("ident", "run", F.explode(F.array(
-        F.struct(F.lit("mine").alias("whose"), F.lit(True).alias("before"), F.col("ident").alias("of"), (F.col("from") - 1).alias("n")),
-        F.struct(F.lit("theirs").alias("whose"), F.lit(True).alias("before"), F.col("before_source.ident").alias("of"), (first - 1).alias("n")),
-        F.struct(F.lit("mine").alias("whose"), F.lit(False).alias("before"), F.col("ident").alias("of"), (F.col("to") + 1).alias("n")),
-        F.struct(F.lit("theirs").alias("whose"), F.lit(False).alias("before"), F.col("after_source.ident").alias("of"), (last + 1).alias("n")),
-    )).alias("w")).select(F.col("ident").alias("in"), "run", "w.*")
-    wanted = stored(wanted, "neighbours-to-compare")
-    found = wanted.join(units.select("ident", "at", "body"), (F.col("of") == F.col("ident")) & (F.col("n") == F.col("at")))
-    sides = found.groupBy("in", "run", "before").agg(F.max(F.when(F.col("whose") == "mine", F.col("body"))).alias("mine"),
-                                                     F.max(F.when(F.col("whose") == "theirs", F.col("body"))).alias("theirs"))
-    more = F.when(F.col("before"), _shared_edge(F.col("mine"), F.col("theirs"), True)).otherwise(
-        _shared_edge(F.col("mine"), F.col("theirs"), False))
-    return sides.groupBy(F.col("in").alias("ident"), "run").agg(F.sum(more).alias("more"))
+    longest = shared.groupBy("ident", "run", "before").agg(F.max(F.col("k") + F.col("need")).alias("more"))
+    return longest.groupBy("ident", "run").agg(F.sum("more").alias("more"))
 
 
 def find_repeats(docs: DataFrame, ident: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
@@ -110,7 +123,8 @@ def find_repeats(docs: DataFrame, ident: str = "doc_id", text: str = "text", min
 
     Lines are cut into sentences, which are compared by 64-bit hashes of their lower-case words.  The first
     occurrence of a sentence, by document id and then by place, stays.  Neighbours that have all
-    occurred before form one passage, which may go on into a part of the sentences around it.
+    occurred before form one passage, which may go on into a part of the sentences around it
+    (``n_words`` counts at most ``min_words`` words of either).
     Passages of at least ``min_words`` words, those parts included, are returned, with the place
     of their whole sentences in the original text (code points, end exclusive) and the place
     where their first sentence first stood.
@@ -120,13 +134,13 @@ def find_repeats(docs: DataFrame, ident: str = "doc_id", text: str = "text", min
     """
     ship_code()
     kind = docs.schema[ident].dataType.simpleString()
-    units = docs.select(F.col(ident).alias("ident"), F.col(text).alias("text")).mapInArrow(_units, UNITS.format(ident=kind))
-    units = stored(units.where(F.col("ident").isNotNull()), "sentences")
+    texts = docs.select(F.col(ident).alias("ident"), F.col(text).alias("text")).where(F.col("ident").isNotNull())
+    units = stored(texts.mapInArrow(_units, UNITS.format(ident=kind)), "sentences")
     # Combined where it is read, so a sentence that a third of all documents share is one row a task.
     firsts = units.groupBy(F.col("digest").alias("known")).agg(F.min(F.struct("ident", "at", "start")).alias("first"), F.count("*").alias("n"))
     firsts = firsts.where("n > 1").select("known", *[F.col(f"first.{c}").alias(f"first_{c}") for c in ("ident", "start")])
     firsts = stored(firsts, "repeated-sentences")
-    again = units.drop("body").join(firsts, F.col("digest") == F.col("known")).where(
+    again = units.join(firsts, F.col("digest") == F.col("known")).where(
         (F.col("ident") != F.col("first_ident")) | (F.col("start") != F.col("first_start")))
     # Dealt by document once, for dropping repeated rows as well as for the order of the sentences.
     again = again.drop("known").repartition("ident").dropDuplicates(["ident", "at", "start"])
@@ -137,7 +151,7 @@ def find_repeats(docs: DataFrame, ident: str = "doc_id", text: str = "text", min
         *[F.min_by(c, "at").alias(c) for c in ("first_ident", "first_start")],
         F.min_by("digest", "at").alias("first_digest"), F.max_by("digest", "at").alias("last_digest"))
     passages = stored(passages.where(F.col("before") + F.col("n_words") + F.col("after") >= min_words), "passages")
-    edges = stored(_edges(_sources(passages.where(F.col("n_words") < min_words), units, min_words), units), "passage-edges")
+    edges = stored(_edges(passages.where(F.col("n_words") < min_words), units, texts, min_words), "passage-edges")
     whole = passages.join(edges, ["ident", "run"], "left").withColumn("n_words", F.col("n_words") + F.coalesce("more", F.lit(0)))
     return whole.where(F.col("n_words") >= min_words).select(
         F.col("ident").alias(ident), "start", "end", "n_words", F.col("first_ident").alias(f"first_{ident}"), "first_start")
