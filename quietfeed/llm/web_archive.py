@@ -39,26 +39,45 @@ def _record(kind: Column | str, record_id: Column, headers: list[tuple[str, Colu
     return F.concat(F.lit("WARC/1.1" + LINE), F.concat_ws("", *lines), F.lit(LINE), block)
 
 
+def _numbered(page: DataFrame) -> DataFrame:
+    """The pages with ``copy``, which counts rows that repeat: 1 for the first.
+
+    Copies are combined where they are read and then dealt again, so no task holds all of a
+    page that repeats often.
+    """
+    key = ("id", "place", "digest")
+    repeated = page.groupBy(*key).agg(F.count("*").alias("copies")).where("copies > 1")
+    repeated = stored(repeated.select(*[F.col(c).alias(f"same_{c}") for c in key], "copies"), "repeated-pages")
+    same = [F.col(c).eqNullSafe(F.col(f"same_{c}")) for c in key]
+    once = page.join(repeated, same, "left_anti").withColumn("copy", F.lit(1))
+    often = page.join(repeated, same).dropDuplicates(key).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return once.unionByName(often.select(*once.columns).repartition("id", "copy"))
+
+
 def write_captures(pages: DataFrame, path: str, ident: str = "page_id", url: str = "url", html: str = "html",
                    revisit_from: int = 1000) -> None:
     """Write a request, a response or revisit, and a metadata record for every page.
 
     Of pages with equal payloads of at least ``revisit_from`` bytes the one with the greatest
     id holds the payload; the others are revisits that refer to it.  A null payload is an
-    empty one; a null address is left out.
+    empty one; a null address is left out.  Repeated rows are captures of their own.
     """
     page = pages.select(F.col(ident).cast("string").alias("id"), F.col(ident).alias("order"),
                         F.regexp_replace(F.col(url), r"[\x00-\x20]", "").alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"))
     page = page.select("*", F.sha1("html").alias("digest"), F.octet_length("html").alias("bytes"))
-    holders = page.where(F.col("bytes") >= revisit_from).groupBy("digest").agg(F.max("order").alias("holder"), F.count("*").alias("n"))
-    holders = stored(holders.where("n > 1").select(F.col("digest").alias("shared"), "holder"), "shared-payloads")
+    page = _numbered(page.withColumn("place", F.coalesce("url", F.lit(" "))))
+    holders = page.where(F.col("bytes") >= revisit_from).groupBy("digest").agg(
+        F.max(F.struct("order", "place")).alias("last"), F.count("*").alias("n"))
+    holders = stored(holders.where("n > 1").select(
+        F.col("digest").alias("shared"), F.col("last.order").alias("holder"), F.col("last.place").alias("holder_place")), "shared-payloads")
     page = page.join(holders, F.col("digest") == F.col("shared"), "left")
     again = F.coalesce(F.col("order") != F.col("holder"), F.col("holder").isNotNull())
 
-    own, digest = _urn("response", F.coalesce("id", F.lit("")), "digest"), F.concat(F.lit("sha1:"), "digest")
+    own = _urn("response", F.coalesce("id", F.lit("")), F.col("place"), F.col("digest"), F.col("copy").cast("string"))
+    digest = F.concat(F.lit("sha1:"), "digest")
     http = F.concat(F.lit("HTTP/1.1 200 OK" + LINE + "Content-Type: text/html; charset=utf-8" + GAP),
                     F.when(again, "").otherwise(F.col("html")))
-    refers = F.when(again, _urn("response", F.col("holder").cast("string"), "digest"))
+    refers = F.when(again, _urn("response", F.col("holder").cast("string"), F.col("holder_place"), F.col("digest"), "1"))
     target = ("WARC-Target-URI", F.col("url"))
     get = F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(" HTTP/1.1" + GAP))
     facts = F.concat(F.lit("capture: "), F.coalesce("id", F.lit("")), F.lit(LINE))
@@ -128,11 +147,16 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ``pages`` table as web archives, read them back and say how each page was kept."""
-    pages = read_table(spark, folder, "pages")
+    return archive_round_trip(read_table(spark, folder, "pages"))
+
+
+def archive_round_trip(pages: DataFrame) -> DataFrame:
+    """One row for each row of ``pages``, as its capture reads after a round trip through archive files."""
+    spark = pages.sparkSession
     path = scratch_path(spark, "archives")
     write_captures(pages, path)
     captures = assemble_captures(read_records(spark, path, payloads=False))
-    captures = captures.select(F.col("metadata.capture").cast(pages.schema["page_id"].dataType).alias("page_id"), F.col("request.uri").alias("url"),
+    captures = captures.select(F.col("metadata.capture").try_cast(pages.schema["page_id"].dataType).alias("page_id"), F.col("request.uri").alias("url"),
                                "response.record_id", "response.kind", "response.refers_to", "response.digest", "response.bytes")
     captures = stored(captures, "captures")
     referred = captures.select("refers_to").distinct()
