@@ -9,6 +9,7 @@ while they stand.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,20 +31,48 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Four parts of at most 255, leading zeros allowed.
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
+#: Array elements handled together where a text has very many matches.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
 class DisclosureRules:
     """A word is company of an identifier wherever it stands in a text that names it.  It
     needs ``min_contexts`` different texts as evidence, so copies of one text prove
-    nothing.  Words that carry at least ``generalise_at`` of the information about the
+    nothing.  What it carries is a lower bound, ``deviations`` standard deviations under the
+    share seen, so a few chance meetings with a common identifier don't count.  Words that carry at least ``generalise_at`` of the information about the
     identifier are generalised, from ``remove_at`` on they are removed."""
 
     min_contexts: int = 3
+    deviations: float = 2.0
     generalise_at: float = 0.7
     remove_at: float = 0.9
 
 
+def running(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """``start`` and then each value combined with all before it.
+
+    ``step`` must be associative, with ``start`` as its neutral element.  Appending copies the
+    array, so blocks of BLOCK values are scanned on their own and then moved by what stands before them.
+    """
+    def scan(part: Column) -> Column:
+        return F.aggregate(part, F.array(start), lambda done, v: F.array_append(done, step(F.element_at(done, -1), v)))
+
+    def joined(blocks: Column) -> Column:
+        before = scan(F.transform(blocks, lambda b: F.element_at(b, -1)))
+        moved = bind(before, lambda sums: F.transform(blocks, lambda b, i: F.transform(
+            F.slice(b, 2, BLOCK), lambda v: step(F.get(sums, i), v))))
+        return F.concat(F.array(start), F.flatten(moved))
+
+    return bind(values, lambda all_values: bind(F.transform(_blocks(all_values), scan), joined))
+
+
+def _blocks(values: Column) -> Column:
+    """An array cut into arrays of BLOCK elements."""
+    firsts = F.filter(F.sequence(F.lit(1), F.size(values) + 1, F.lit(BLOCK)), lambda i: i <= F.size(values))
+    return F.transform(firsts, lambda i: F.slice(values, i, BLOCK))
+
+
 def matches(text: Column, pattern: Column | str) -> Column:
     """Array of (start, end, value) of all matches, in code points, end exclusive."""
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
@@ -51,8 +80,7 @@ def matches(text: Column, pattern: Column | str) -> Column:
     def placed(both: Column) -> Column:
         found, gaps = both["found"], both["gaps"]
         lengths = F.transform(found, lambda m, i: F.length(F.get(gaps, i)) + F.length(m))
-        ends = F.aggregate(lengths, F.array(F.lit(0)).cast("array<int>"),
-                           lambda done, n: F.array_append(done, F.element_at(done, -1) + n))
+        ends = running(lengths, F.lit(0), lambda a, b: a + b)
         return bind(ends, lambda e: F.transform(found, lambda m, i: F.struct(
             (F.get(e, i + 1) - F.length(m)).alias("start"), F.get(e, i + 1).alias("end"), m.alias("value"))))
 
@@ -110,6 +138,7 @@ def _disclosing_terms(found: DataFrame, docs: DataFrame, text: str, rules: Discl
     Shares are shares of documents.  With p(e) of the documents naming the identifier and
     p(e|w) of those holding the word, the word carries log(p(e|w)/p(e)) / log(1/p(e)) of the
     information: 0 for a word that is nothing special, 1 for one never seen without it.
+    p(e|w) is the lower end of its Wilson interval, with copies of a text as one observation.
     """
     names = found.where(F.size("spans") > 0).select("key", F.explode(F.array_distinct("spans.value")).alias("identifier"))
     # An identifier in fewer documents can't have as many different texts.
@@ -126,7 +155,11 @@ def _disclosing_terms(found: DataFrame, docs: DataFrame, text: str, rules: Discl
     terms = terms.groupBy("identifier", "term").agg(F.count("*").alias("together"), F.count_distinct("context").alias("contexts"))
     terms = terms.where(F.col("contexts") >= rules.min_contexts)
     usual = F.col("named_in") / F.lit(max(found.count(), 1))
-    share = F.log(F.col("together") / F.col("seen_in") / usual) / F.log(1 / usual)
+    seen, spread = F.col("together") / F.col("seen_in"), rules.deviations ** 2
+    trials = F.col("contexts") / seen
+    least = (seen + spread / (2 * trials) - rules.deviations * F.sqrt(
+        F.greatest(seen * (1 - seen), F.lit(0.0)) / trials + spread / (4 * trials * trials))) / (1 + spread / trials)
+    share = F.log(least / usual) / F.log(1 / usual)
     terms = stored(terms.join(named, "identifier").where(usual < 1), "company-of-identifiers")
     # All words are counted where they are read, and only the counts meet the terms.
     words = docs.select(F.explode(F.array_distinct(word_array(F.col(text)))).alias("word"))
@@ -190,15 +223,21 @@ def redact(docs: DataFrame, ident: str = "doc_id", text: str = "text", rules: Di
     joined = packed.join(stored(spans, "spans-to-redact"), F.col("key") == F.col("found"), "left")
     marks = F.array(*[F.lit(m) for m in ("<email>", "<ip>", "<card>", "<phone>", "<term>", "")])
     body = F.col("row")[text]
-    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("at"))
 
-    def step(done: Column, s: Column) -> Column:
-        kept = F.substring(body, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        mark = F.when(s["start"] >= done["at"], F.get(marks, s["kind"])).otherwise("")
-        return F.struct(F.concat(done["parts"], F.array(kept, mark)).alias("parts"), F.greatest(done["at"], s["end"]).alias("at"))
+    def pieces(part: Column) -> Column:
+        """What stands between the spans of one block and before them, each with its span's mark."""
+        first = F.get(part, 0)["at"]
+        near = F.substring(body, first + 1, F.greatest(F.element_at(part, -1)["start"] - first, F.lit(0)))
+        return bind(near, lambda text: F.transform(part, lambda s: F.concat(
+            F.substring(text, s["at"] - first + 1, F.greatest(s["start"] - s["at"], F.lit(0))),
+            F.when(s["start"] >= s["at"], F.get(marks, s["kind"])).otherwise(""))))
+
+    def cleaned(ends: Column) -> Column:
+        spans = F.transform("found_spans", lambda s, i: F.struct(F.get(ends, i).alias("at"), s["start"].alias("start"), s["kind"].alias("kind")))
+        return F.concat(F.concat_ws("", F.flatten(F.transform(bind(spans, _blocks), pieces))),
+                        F.substring(body, F.element_at(ends, -1) + 1, F.length(body)))
 
-    clean = F.aggregate("found_spans", start, step, lambda done: F.concat(
-        F.concat_ws("", done["parts"]), F.substring(body, done["at"] + 1, F.length(body))))
+    clean = bind(running(F.transform("found_spans", lambda s: s["end"]), F.lit(0), F.greatest), cleaned)
     changed = F.when(F.col("found").isNull(), body).otherwise(clean)
     return joined.select(F.col("row").withField(text, changed).alias("row")).select("row.*")
 

@@ -127,6 +127,14 @@ def test_a_name_far_from_the_identifier_gives_it_away(spark):
     assert all("Quembly" in clean[20 + n] and "Frimble" not in clean[40 + n] for n in range(6))
 
 
+def test_chance_company_of_a_common_identifier_stays(spark):
+    # One invented address on a quarter of random texts: rare words meet it three times by chance.
+    texts = {n: " ".join(f"word{w[1:]}" for w in words(30, n + 5000, 20_000)) for n in range(2000)}
+    docs = spark.createDataFrame([(n, f"{t} desk@mail.example.org" if n % 4 == 0 else t) for n, t in texts.items()], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in redact(docs).collect()}
+    assert clean == {n: f"{t} <email>" if n % 4 == 0 else t for n, t in texts.items()}
+
+
 def test_leaks_survive_changed_words(spark, docs):
     items = [(1, " ".join(words(30, 70))), (2, " ".join(words(20, 71))), (3, None), (4, "short one")]
     leaked = words(30, 70)
