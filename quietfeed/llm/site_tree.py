@@ -10,7 +10,7 @@ Pages with equal main text count once, since an article that many pages repeat i
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
@@ -43,7 +43,11 @@ RAW = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in ("script", "st
 #: Elements that an opening tag of the same group ends.
 CLOSED_BY_LIKE = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
+#: A tag whose quoted values may hold ``>``, and one that ends at the next ``>`` whatever its quotes.
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
+LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>")
+#: How far a tag's quotes are followed once a tag of the page has quotes that never close.
+NEAR = 4096
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
@@ -81,6 +85,34 @@ def blocks(html: str) -> list[tuple[str, bool, bool, str]]:
     return [(p.branch, p.home is not None, p.aside or p.marked not in around, text) for p, text in placed]
 
 
+class Tags:
+    """The tags and comments of a page, found in time that grows with its length, broken markup included."""
+
+    def __init__(self, html: str) -> None:
+        self.html = html
+        self.last = html.rfind(">")
+        self.reach = len(html)
+
+    def after(self, at: int) -> tuple[int, int, bool, str, str] | None:
+        """(start, end, closing, lower-case name, attributes) of the next tag; comments have no name."""
+        html = self.html
+        while (start := html.find("<", at)) >= 0:
+            if start > self.last:
+                # No tag ends any more; a comment may still begin.
+                start = html.find("<!--", start)
+                return (start, len(html), False, "", "") if start >= 0 else None
+            if html.startswith("<!--", start):
+                end = html.find("-->", start + 4)
+                return start, end + 3 if end >= 0 else len(html), False, "", ""
+            found = TAG.match(html, start, min(len(html), start + self.reach))
+            if not found and (found := LOOSE_TAG.match(html, start)) and found[2]:
+                self.reach = NEAR
+            if found:
+                return start, found.end(), bool(found[1]), (found[2] or "").lower(), found[3] or ""
+            at = start + 1
+        return None
+
+
 def _placed_blocks(html: str, outer: dict[int, int]) -> Iterator[tuple[Place, str]]:
     """Each block with its place; ``outer`` gets the next marked element around each marked one."""
     stack: list[tuple[str, Place]] = [("", Place())]
@@ -93,19 +125,22 @@ def _placed_blocks(html: str, outer: dict[int, int]) -> Iterator[tuple[Place, st
         if text:
             yield stack[-1][1], text
 
-    while found := TAG.search(html, at):
-        parts.append(html[at : found.start()])
-        at = found.end()
-        name = (found[2] or found[5] or "").lower()
+    tags, opened = Tags(html), Counter()
+    while found := tags.after(at):
+        start, end, closing, name, attributes = found
+        parts.append(html[at:start])
+        at = end
         if name == "br":
             parts.append(" ")
         if not name or name in INLINE or name == "br":
             continue
         yield from block()
-        if found[1] or found[4]:
-            open_at = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), 0)
-            if open_at:
-                del stack[open_at:]
+        if closing:
+            while opened[name]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == name:
+                    break
             continue
         if name in EMPTY:
             continue
@@ -115,9 +150,8 @@ def _placed_blocks(html: str, outer: dict[int, int]) -> Iterator[tuple[Place, st
             continue
         like = CLOSED_BY_LIKE.get(name, "").split()
         if stack[-1][0] in like or stack[-1][0] == "p":
-            stack.pop()
+            opened[stack.pop()[0]] -= 1
         branch, home, in_article, aside, marked = stack[-1][1]
-        attributes = found[3] or found[6] or ""
         marks = " ".join(m.strip("\"'").lower() for m in NAMES.findall(attributes))
         # A header inside an article holds its heading; elsewhere it is the site's.
         aside = aside or name in ASIDE or (name == "header" and not home)
@@ -125,6 +159,7 @@ def _placed_blocks(html: str, outer: dict[int, int]) -> Iterator[tuple[Place, st
             home, in_article = (at, marked), name == "article"
         elif name not in ("html", "body") and not MARKED.isdisjoint(re.split(r"[^a-z]+", marks)):
             outer[at], marked = marked, at
+        opened[name] += 1
         stack.append((name, Place(f"{branch}\0{name}.{marks}" if len(branch) < 2000 else branch, home, in_article, aside, marked)))
     parts.append(html[at:])
     yield from block()
