@@ -31,8 +31,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    """Keep the first document of each group of near duplicates, and one row of those that repeat."""
+    kept = _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    repeated = docs.groupBy(F.col("doc_id").alias("repeated")).count().where("count > 1").select("repeated")
+    repeated = stored(repeated, "repeated-documents")
+    same = F.col("doc_id").eqNullSafe(F.col("repeated"))
+    once, often = kept.join(repeated, same, "left_anti"), kept.join(repeated, same, "left_semi")
+    return once.unionByName(often.dropDuplicates(["doc_id", "text"]))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
