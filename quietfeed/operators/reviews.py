@@ -12,14 +12,29 @@ INTERVAL_TOLERANCE = 1e-5
 _NUMBER = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
 
+def _sent_territories(records: DataFrame, workbooks: DataFrame, sheet: str) -> DataFrame:
+    """(sent, workbooks, last_sent_at) for every territory that a sheet of that name lists."""
+    listed = records.where(F.col("sheet") == sheet).select("path", F.col("values")["territory_uid"].alias("sent")).where("sent is not null")
+    return listed.distinct().join(workbooks.select("path", "modified_at"), "path", "left").groupBy("sent").agg(
+        F.count("*").alias("workbooks"), F.max("modified_at").alias("last_sent_at"))
+
+
+def unsent_alerts(alerts: DataFrame, records: DataFrame, workbooks: DataFrame, sheet: str = "candidates") -> DataFrame:
+    """The alerts that no workbook lists since their silence began.
+
+    A workbook from before that told of an earlier silence.
+    """
+    sent = _sent_territories(records, workbooks, sheet)
+    told = (F.col("territory_uid") == F.col("sent")) & (F.col("last_sent_at") >= F.col("updated_at"))
+    return alerts.join(sent, told, "left_anti")
+
+
 def alert_followup(alerts: DataFrame, records: DataFrame, workbooks: DataFrame, sheet: str = "candidates") -> DataFrame:
     """Territories alerted now or listed in a sent workbook, with status 'open', 'closed' or 'new'.
 
     ``records`` are sheet rows as maps; ``workbooks`` holds path and modified_at.
     """
-    listed = records.where(F.col("sheet") == sheet).select("path", F.col("values")["territory_uid"].alias("sent")).where("sent is not null")
-    sent = listed.distinct().join(workbooks.select("path", "modified_at"), "path", "left").groupBy("sent").agg(
-        F.count("*").alias("workbooks"), F.max("modified_at").alias("last_sent_at"))
+    sent = _sent_territories(records, workbooks, sheet)
     now = alerts.select("territory_uid", F.col("id").alias("alert_id"))
     status = F.when(F.col("sent").isNull(), "new").when(F.col("territory_uid").isNull(), "closed").otherwise("open")
     return now.join(sent, F.col("territory_uid") == F.col("sent"), "full").select(
