@@ -6,6 +6,7 @@ host, and the host's standing sets the limits that the document is held to.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,7 +25,9 @@ WINDOW = 5
 class QualityLimits:
     """min_words and max_repeat_percent reject a document on any host.  Symbols a
     word and the share of repeated lines have a wide limit, and a strict one for
-    hosts whose estimated share of failing documents is above ``max_host_rate``."""
+    hosts that fail unusually often: their estimated share of failing documents is
+    above ``max_host_rate``, or above the mean by more than ``host_spreads`` times the
+    standard deviation among hosts and of the estimate itself."""
 
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -33,6 +36,7 @@ class QualityLimits:
     repeated_lines: float = 0.9
     strict_repeated_lines: float = 0.3
     max_host_rate: float = 0.5
+    host_spreads: float = 3.0
 
 
 def _repeat_words(words: Column) -> Column:
@@ -81,8 +85,8 @@ def _breaks(symbols: float, lines: float) -> Column:
     return (F.col("n_symbols") > symbols * F.col("n_words")) | (F.col("n_dup_lines") > lines * F.col("n_lines"))
 
 
-def _host_rates(measured: DataFrame) -> DataFrame:
-    """Per host the share of failing documents, drawn towards the share usual among hosts.
+def _host_rates(measured: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Per host the share of failing documents, drawn towards the share usual among hosts, and whether it stands out.
 
     The beta prior is fitted to the hosts' own rates by their mean and variance, so a
     host with few documents is judged mostly by what is usual.
@@ -91,13 +95,17 @@ def _host_rates(measured: DataFrame) -> DataFrame:
                    "host-failures")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.count("*").alias("hosts")).first()
     if not total["n"]:
-        return hosts.select("host", F.lit(0.0).alias("host_rate"))
+        return hosts.select("host", F.lit(0.0).alias("host_rate"), F.lit(False).alias("unreliable"))
     mean = total["bad"] / total["n"]
     spread = hosts.agg((F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - mean, 2)) / total["n"]).alias("v")).first()["v"]
     # What chance alone would spread the rates by is not a difference between hosts.
     between = max(spread - mean * (1 - mean) * total["hosts"] / total["n"], 1e-6)
     strength = max(mean * (1 - mean) / between - 1, 1.0)
-    return hosts.select("host", ((F.col("bad") + mean * strength) / (F.col("n") + strength)).alias("host_rate"))
+    rated = hosts.select("host", "n", ((F.col("bad") + mean * strength) / (F.col("n") + strength)).alias("host_rate"))
+    rate = F.col("host_rate")
+    unsure = F.sqrt(rate * (1 - rate) / (F.col("n") + strength + 1))
+    unusual = rate - mean > limits.host_spreads * F.greatest(unsure, F.lit(math.sqrt(between)))
+    return rated.select("host", "host_rate", ((rate > limits.max_host_rate) | unusual).alias("unreliable"))
 
 
 def judge_documents(docs: DataFrame, carry: Sequence[str] | None = None, text: str = "text", host: str = "source",
@@ -119,8 +127,8 @@ def judge_documents(docs: DataFrame, carry: Sequence[str] | None = None, text: s
     measured = measured.withColumn(
         "failed", F.col("base_failed") | _breaks(limits.strict_symbols_per_word, limits.strict_repeated_lines))
     measured = stored(measured, "document-facts")
-    rates = stored(_host_rates(measured), "host-rates")
-    strict = (F.col("host_rate") > limits.max_host_rate) & F.col("failed")
+    rates = stored(_host_rates(measured, limits), "host-rates")
+    strict = F.col("unreliable") & F.col("failed")
     wide = _breaks(limits.symbols_per_word, limits.repeated_lines)
     judged = measured.join(rates.withColumnRenamed("host", "rated"), F.col("host").eqNullSafe(F.col("rated")), "left")
     return judged.select("row", F.struct(

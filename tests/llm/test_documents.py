@@ -67,6 +67,19 @@ def test_a_bad_host_gets_strict_limits(spark):
     assert (got[200], got[201], got[202]) == (False, True, True)
 
 
+def test_a_host_is_compared_with_other_hosts(spark):
+    """One host in 20 fails at 35 percent where 5 to 10 are usual; hosts that differ by chance are left alone."""
+    def rejected(odd_share):
+        marked = " ".join(f"{w}#" if n % 4 == 0 else w for n, w in enumerate(words(40, 5)))
+        rng = random.Random(7)
+        rows = [(f"h{host}", marked if rng.random() < (odd_share if host == 3 else 0.07) else " ".join(words(12, n))) for host in range(20) for n in range(200)]
+        judged = judge_documents(spark.createDataFrame(rows, "source string, text string"))
+        return {tuple(r) for r in judged.where("not quality.kept").select("row.source", F.col("quality.n_symbols") > 0).distinct().collect()}
+
+    assert rejected(0.35) == {("h3", True)}
+    assert rejected(0.07) == set()
+
+
 def test_mix_meets_targets(spark, nothing):
     rows = [(n, " ".join(["w"] * (1 + n % 17)), None if n % 10 == 0 else "tiny" if n < 30 else f"s{n % 2}") for n in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
