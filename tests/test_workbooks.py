@@ -116,6 +116,22 @@ def test_resolution_lookup_audit_records(spark):
     assert records[("w1.xlsx", "first", 3)] == {"name": "45396.5", " total ": None, "flag": "xy"}
 
 
+def _stored_cells(spark, tmp_path):
+    cells_of(decode_workbooks(_files(spark))).write.parquet(str(tmp_path / "cells"))
+    return spark.read.parquet(str(tmp_path / "cells"))
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_records_join_only_header_rows(spark, tmp_path):
+    cells = _stored_cells(spark, tmp_path)
+    plan = _plan(sheet_records(resolve_values(cells), cells))
+    assert plan.count("Join") == 1
+    assert plan.count("FileScan") == 2 and plan.count("EqualTo(row,1)") == 1
+
+
 def test_export_round_trip_with_sheet_split(spark):
     stage = spark.createDataFrame(
         [(f"FRCOMM{d}00{i}", i, float(i) / 4, i % 2 == 0, None if i == 3 else f"t{i}") for d in ("01", "02") for i in range(7)],
