@@ -7,6 +7,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from quietfeed.operators.reviews import disagreeing_cells
 from quietfeed.operators.workbooks import formula_audit, lookup_cells, resolve_values, sheet_records
 from quietfeed.plans.workbooks import export_review_workbooks
 from quietfeed.session import scratch_path
@@ -132,6 +133,14 @@ def test_records_join_only_header_rows(spark, tmp_path):
     assert plan.count("FileScan") == 2 and plan.count("EqualTo(row,1)") == 1
 
 
+def test_sheet_check_joins_only_header_rows(spark, tmp_path):
+    cells = _stored_cells(spark, tmp_path)
+    values = resolve_values(cells)
+    plan = _plan(disagreeing_cells(sheet_records(values, cells), values))
+    # One join finds the headers, the other the sheets that have the checked columns.
+    assert plan.count("Join") == 2 and plan.count("EqualTo(row,1)") == 1
+
+
 def test_export_round_trip_with_sheet_split(spark):
     stage = spark.createDataFrame(
         [(f"FRCOMM{d}00{i}", i, float(i) / 4, i % 2 == 0, None if i == 3 else f"t{i}") for d in ("01", "02") for i in range(7)],
