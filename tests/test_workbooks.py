@@ -141,6 +141,13 @@ def test_sheet_check_joins_only_header_rows(spark, tmp_path):
     assert plan.count("Join") == 2 and plan.count("EqualTo(row,1)") == 1
 
 
+def test_lookup_does_not_broadcast_cells(spark, tmp_path):
+    cells = _stored_cells(spark, tmp_path)
+    requests = spark.createDataFrame([(1, "w1.xlsx", "first", "A1")], "request_id long, path string, sheet string, address string")
+    sheets = spark.createDataFrame([("w1.xlsx", "first", True)], "path string, sheet string, is_active_sheet boolean")
+    assert "SortMergeJoin [path" in _plan(lookup_cells(requests, sheets, resolve_values(cells)))
+
+
 def test_export_round_trip_with_sheet_split(spark):
     stage = spark.createDataFrame(
         [(f"FRCOMM{d}00{i}", i, float(i) / 4, i % 2 == 0, None if i == 3 else f"t{i}") for d in ("01", "02") for i in range(7)],
