@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from quietfeed.operators.history import detect_silences
+from quietfeed.operators import scan
+from quietfeed.operators.history import detect_silences, key_summary, stopped_runs
 from quietfeed.operators.normalize import normalize_runs
 from quietfeed.plans import detection
 from quietfeed.sources.tables import read_table
@@ -48,3 +49,10 @@ def test_hot_key_with_copies(spark, sf001, skewed, stage):
     d_cols, d_rows = rows_of_duck(_duck_skewed(sf001), sql)
     assert s_cols == d_cols
     assert sorted(s_rows, key=_key) == sorted(d_rows, key=_key)
+
+
+def test_more_stopped_runs_take_more_tasks(spark, skewed, monkeypatch):
+    runs = normalize_runs(skewed)
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 1000)
+    wanted = -(-stopped_runs(key_summary(runs).where("runs_with_id >= 2")) // 1000)
+    assert f", {wanted}\n" in detect_silences(runs).stopped._jdf.queryExecution().optimizedPlan().toString()
