@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quietfeed.operators import scan
 from quietfeed.operators.history import detect_silences, key_summary, stopped_runs
 from quietfeed.operators.normalize import normalize_runs
+from quietfeed.operators.timeline import alert_backfill, past_silences
 from quietfeed.plans import detection
 from quietfeed.sources.tables import read_table
 from tests.compare import duck, rows_of_duck, rows_of_spark, _key
@@ -56,3 +57,11 @@ def test_more_stopped_runs_take_more_tasks(spark, skewed, monkeypatch):
     monkeypatch.setattr(scan, "ROWS_PER_TASK", 1000)
     wanted = -(-stopped_runs(key_summary(runs).where("runs_with_id >= 2")) // 1000)
     assert f", {wanted}\n" in detect_silences(runs).stopped._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_more_timed_runs_take_more_tasks(spark, skewed, monkeypatch):
+    runs = normalize_runs(skewed)
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 1000)
+    wanted = -(-runs.count() // 1000)
+    for found in (past_silences(runs), alert_backfill(runs)):
+        assert f", {wanted}\n" in found._jdf.queryExecution().optimizedPlan().toString()
