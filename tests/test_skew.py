@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quietfeed.operators import scan
 from quietfeed.operators.history import detect_silences, key_summary, stopped_runs
 from quietfeed.operators.normalize import normalize_runs
+from quietfeed.operators.summaries import summarize
 from quietfeed.operators.timeline import alert_backfill, past_silences
 from quietfeed.plans import detection
 from quietfeed.sources.tables import read_table
@@ -65,3 +66,8 @@ def test_more_timed_runs_take_more_tasks(spark, skewed, monkeypatch):
     wanted = -(-runs.count() // 1000)
     for found in (past_silences(runs), alert_backfill(runs)):
         assert f", {wanted}\n" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_summaries_take_one_exchange(spark, skewed):
+    plan = summarize(normalize_runs(skewed))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
