@@ -13,6 +13,7 @@ from quietfeed.operators.normalize import normalize_runs
 from quietfeed.operators.summaries import summarize
 from quietfeed.operators.timeline import alert_backfill, past_silences
 from quietfeed.plans import detection
+from quietfeed.plans.snapshots import write_detector_stages
 from quietfeed.sources.tables import read_table
 from tests.compare import duck, rows_of_duck, rows_of_spark, _key
 
@@ -71,3 +72,9 @@ def test_more_timed_runs_take_more_tasks(spark, skewed, monkeypatch):
 def test_summaries_take_one_exchange(spark, skewed):
     plan = summarize(normalize_runs(skewed))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_stages_are_stored_compactly(spark, sf0001, tmp_path):
+    write_detector_stages(normalize_runs(read_table(spark, sf0001, "collect_runs")), str(tmp_path))
+    files = list(tmp_path.glob("*/*.parquet"))
+    assert files and all(f.name.endswith(".zstd.parquet") for f in files)
