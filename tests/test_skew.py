@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from quietfeed.operators import scan
 from quietfeed.operators.history import detect_silences, key_summary, stopped_runs
 from quietfeed.operators.normalize import normalize_runs
+from quietfeed.operators.profiles import duplicate_ids
 from quietfeed.operators.summaries import summarize
 from quietfeed.operators.timeline import alert_backfill, past_silences
 from quietfeed.plans import detection
 from quietfeed.plans.snapshots import write_detector_stages
+from quietfeed.sources.schemas import INFOS_TYPE
 from quietfeed.sources.tables import read_table
 from tests.compare import duck, rows_of_duck, rows_of_spark, _key
 
@@ -69,6 +71,16 @@ def test_more_timed_runs_take_more_tasks(spark, skewed, monkeypatch):
         assert f", {wanted}\n" in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_whole_records_are_compared_only_where_ids_repeat(spark):
+    raw = spark.createDataFrame(
+        [(1, "a", "x"), (1, "a", "y"), (1, "b", "y"), (2, "a", "x"), (3, None, "x"), (3, None, "x")], "id long, website string, export_file string"
+    ).selectExpr("*", "'FRCOMM1' territory_uid", "'2024-03-01' updated_at", "'success' status", f"cast(null as {INFOS_TYPE.simpleString()}) infos")
+    found = duplicate_ids(raw)
+    assert sorted(map(tuple, found.collect())) == [(1, 3, 2, 2), (3, 2, 1, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Expand") < plan.index("Join")
+
+
 def test_summaries_take_one_exchange(spark, skewed):
     plan = summarize(normalize_runs(skewed))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
