@@ -3,12 +3,13 @@ rows as large groups of exact copies, against the SQL statements of each stage
 over the same table."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from quietfeed.operators import scan
-from quietfeed.operators.history import detect_silences, key_summary, stopped_runs
+from quietfeed.operators.history import detect_silences, key_summary, newest_bucket, reverse_running_sum, stopped_runs
 from quietfeed.operators.normalize import normalize_runs
 from quietfeed.operators.profiles import duplicate_ids
 from quietfeed.operators.summaries import summarize
@@ -71,6 +72,24 @@ def test_more_timed_runs_take_more_tasks(spark, skewed, monkeypatch):
         assert f", {wanted}\n" in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def _one_source(spark):
+    """Runs of one territory, a minute apart, the last half of them empty."""
+    return spark.range(600).select(
+        (F.lit(datetime(2024, 3, 1)).cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("id").cast("int"))).alias("updated_at"),
+        F.lit("https://a.example").alias("website"), F.concat(F.lit("FRCOMM"), F.floor(F.col("id") / 1000)).alias("territory_uid"), "id",
+        F.when(F.col("id") < 300, 20).otherwise(0).cast("long").alias("item_scraped_count"), F.lit("finished").alias("finish_reason"), F.lit("success").alias("status"))
+
+
+def test_busy_source_has_shorter_buckets(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 5)
+    runs = _one_source(spark)
+    busy = scan.busy_keys(key_summary(runs), "territory_uid", "runs_with_id")
+    parts = scan.with_parts(runs, "territory_uid", busy).groupBy(newest_bucket(scan.bucket_width(7 * 86_400))).count()
+    assert parts.agg(F.max("count")).first()[0] < 100
+    sums = reverse_running_sum(runs, rows=600, busy=busy).select("id", "sum_scrapped").collect()
+    assert sorted(map(tuple, sums)) == [(i, 20 * max(0, 300 - i)) for i in range(600)]
+
+
 def test_whole_records_are_compared_only_where_ids_repeat(spark):
     raw = spark.createDataFrame(
         [(1, "a", "x"), (1, "a", "y"), (1, "b", "y"), (2, "a", "x"), (3, None, "x"), (3, None, "x")], "id long, website string, export_file string"
