@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quietfeed.operators import scan
-from quietfeed.operators.history import detect_silences, key_summary, newest_bucket, reverse_running_sum, stopped_runs
+from quietfeed.operators.history import detect_silences, key_set_filter, key_summary, newest_bucket, reverse_running_sum, stopped_runs
 from quietfeed.operators.normalize import normalize_runs
 from quietfeed.operators.profiles import duplicate_ids
 from quietfeed.operators.summaries import summarize
@@ -90,6 +90,12 @@ def test_busy_source_has_shorter_buckets(spark, monkeypatch):
     assert sorted(map(tuple, sums)) == [(i, 20 * max(0, 300 - i)) for i in range(600)]
 
 
+def test_rows_of_a_busy_source_are_not_sorted_to_filter_them(spark):
+    runs = _one_source(spark)
+    plan = key_set_filter(runs, runs.select("territory_uid").distinct())._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
 def test_whole_records_are_compared_only_where_ids_repeat(spark):
     raw = spark.createDataFrame(
         [(1, "a", "x"), (1, "a", "y"), (1, "b", "y"), (2, "a", "x"), (3, None, "x"), (3, None, "x")], "id long, website string, export_file string"
