@@ -280,3 +280,23 @@ def test_positions_agree_between_scan_and_window(spark):
     by_window = sorted(map(tuple, positioned_rows("s", stage, 4, []).collect()))
     mixed = sorted(map(tuple, positioned_rows("s", stage, 4, ["01"]).collect()))
     assert by_scan == by_window == mixed
+
+
+@pytest.mark.parametrize("big_shards", [None, []])
+def test_rows_move_before_they_are_rendered(spark, big_shards):
+    from quietfeed.plans.workbooks import positioned_rows
+
+    stage = spark.range(5).selectExpr("concat('FRCOMM0100', id) territory_uid", "id")
+    plan = positioned_rows("s", stage, 4, big_shards)._jdf.queryExecution().optimizedPlan().toString()
+    assert "<c r=" in plan and "<c r=" not in plan[plan.index("RepartitionByExpression"):]
+
+
+def test_workbooks_packed_in_groups_hold_all_rows(spark, monkeypatch):
+    monkeypatch.setattr("quietfeed.plans.workbooks.PACKED_ROWS", 1)
+    stage = spark.range(60).selectExpr("concat('FRCOMM0', id % 6, '001') territory_uid", "id")
+    out = scratch_path(spark, "export-groups")
+    manifest = export_review_workbooks({"first": stage, "second": stage.where("id % 6 < 2")}, out)
+    assert sorted((r.shard, r.stage, r.rows) for r in manifest.collect()) == sorted(
+        (f"0{d}", name, 10 if name == "first" or d < 2 else 0) for d in range(6) for name in ("first", "second"))
+    cells = cells_of(decode_workbooks(read_workbook_folder(spark, out))).where("row > 1 and col = 2 and sheet = 'first'")
+    assert sorted(int(r.literal) for r in cells.collect()) == list(range(60))
