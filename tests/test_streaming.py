@@ -130,6 +130,24 @@ def test_a_day_with_copies_and_corrections():
     assert {wanted: run and run[3] for wanted, run in found.items()} == {0: 6, 4: 4, 5: None, 6: 5, 7: 5, 8: 4}
 
 
+def test_sources_share_their_calls_to_the_state_store(spark, monkeypatch):
+    # Each task adds its calls for a day's runs; the 600 sources and their runs are made up.
+    calls = spark.sparkContext.accumulator(0)
+    init = detection.SourceHistories.init
+
+    def counting(self, handle):
+        init(self, handle)
+        update = self.runs.updateValue
+        self.runs.updateValue = lambda *args: (calls.add(1), update(*args))
+
+    monkeypatch.setattr(detection.SourceHistories, "init", counting)
+    rows = [(i * 3 + j, f"FRCOMM{i:05d}", day, count) for i in range(600) for j, (day, count) in enumerate([(1, 50 if i % 2 else 0), (3, 0), (20, 0)])]
+    work = scratch_path(spark, "t-calls")
+    _land_runs(spark, rows, f"{work}/in")
+    assert _detect(spark, work) == _batch_alerts(spark, rows) != []
+    assert 0 < calls.value <= 3 * detection.GROUPS
+
+
 def test_ingest_from_a_real_folder(spark):
     import os
 
